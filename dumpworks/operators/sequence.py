@@ -1,0 +1,52 @@
+"""Ordered scans over very long sequences without one task per sequence.
+
+A dump file can hold a large share of all lines, so a window partitioned by
+file alone would sort that whole file in one task. ``running_max_flagged``
+computes "latest flagged position at or before this row" in two levels:
+
+1. rows are cut into chunks of ``chunk_size`` positions; a window partitioned
+   by (sequence, chunk) runs inside each chunk, so no window group exceeds
+   ``chunk_size`` rows;
+2. one row per chunk carries the chunk's maximum; a running max over those
+   (a table ``chunk_size`` times smaller than the input) supplies the value
+   carried in from earlier chunks, joined back on (sequence, chunk). The input
+   is already hash-partitioned on those keys by the first window, so only the
+   small side moves.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+DEFAULT_CHUNK = 1 << 16
+
+
+def running_max_flagged(
+    df: DataFrame,
+    keys: list[str],
+    position: str,
+    specs: list[tuple[str, Column, bool]],
+    chunk_size: int = DEFAULT_CHUNK,
+) -> DataFrame:
+    """Add, for each ``(name, flag, inclusive)``, the largest ``position`` of a
+    row of the same ``keys`` where ``flag`` holds, among rows at or before
+    (``inclusive``) or strictly before the current one. NULL when none."""
+    chunk = "__chunk"
+    d = df.withColumn(chunk, F.floor(F.col(position) / F.lit(chunk_size)))
+    for name, flag, _ in specs:
+        d = d.withColumn(f"__v_{name}", F.when(flag, F.col(position)))
+    per_chunk = d.groupBy(*keys, chunk).agg(*[F.max(f"__v_{n}").alias(f"__m_{n}") for n, _, _ in specs])
+    earlier = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_chunk.select(
+        *keys, chunk, *[F.max(f"__m_{n}").over(earlier).alias(f"__c_{n}") for n, _, _ in specs]
+    )
+    inner = Window.partitionBy(*keys, chunk).orderBy(position)
+    for name, _, inclusive in specs:
+        frame = inner.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        d = d.withColumn(f"__w_{name}", F.max(f"__v_{name}").over(frame))
+    d = d.join(carry, [*keys, chunk], "left")
+    for name, _, _ in specs:
+        d = d.withColumn(name, F.coalesce(F.col(f"__w_{name}"), F.col(f"__c_{name}")))
+    drop = [chunk] + [f"__{p}_{n}" for n, _, _ in specs for p in ("v", "w", "c")]
+    return d.drop(*drop)
