@@ -185,3 +185,12 @@ def late_dump_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump files that arrived after a newer snapshot of their site, and files
     announced more than once."""
     return snapshots.late_deliveries(tables.dump_files(spark, data_dir))
+
+
+def registrations_by_year_from_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations per year of CD over every good record of every dump
+    file: parse, derive the date, aggregate."""
+    from dumpworks.operators.reports import users_by_year
+
+    parsed, _, _ = _parsed(spark, data_dir)
+    return users_by_year(parsed.good_records())

@@ -7,6 +7,7 @@ job output, which on a cluster must be shared storage (HDFS, S3, ...).
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,8 +20,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, registering it with the
     SparkContext when it is only present as ``spark.checkpoint.dir``.
 
-    Raises when neither is set: lineage cuts must go to shared storage, so a
-    machine-local default would be wrong on a cluster.
+    When neither is set, a local-mode session (one machine, so local disk is
+    all the storage there is) gets a fresh temporary folder; any other session
+    raises, because lineage cuts must go to storage every executor can reach.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -28,9 +30,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     conf = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not conf:
-        raise RuntimeError(
-            f"set {CHECKPOINT_CONF} (a shared folder) before running jobs that checkpoint"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_CONF} (a shared folder) before running jobs that checkpoint"
+            )
+        conf = tempfile.mkdtemp(prefix="dumpworks-checkpoints-")
+        spark.conf.set(CHECKPOINT_CONF, conf)
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
 
