@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dumpworks.functions.plan import computed_once
 from dumpworks.operators.sequence import running_max_flagged
 from dumpworks.sources.tables import NUMERIC_USER_FIELDS, USER_FIELDS
 
@@ -183,7 +184,7 @@ def parse_dumps(lines: DataFrame, files: DataFrame, chunk_size: int = 1 << 16) -
     attr = base.where(F.col("form") == "attribute")
     attr_records = attr.where("row_start").select(
         *file_cols, "line_no", F.col("norm").alias("text"),
-        F.from_xml(F.col("norm"), RAW_SCHEMA, XML_OPTIONS).alias("raw"),
+        computed_once(F.from_xml(F.col("norm"), RAW_SCHEMA, XML_OPTIONS)).alias("raw"),
     )
     attr_records = _classify(attr_records, F.lit(True))
 
@@ -210,7 +211,7 @@ def parse_dumps(lines: DataFrame, files: DataFrame, chunk_size: int = 1 << 16) -
     text = F.array_join(F.transform("parts", lambda p: p["norm"]), "\n")
     elem_records = gathered.select(
         *file_cols, F.col("record_line").alias("line_no"), text.alias("text")
-    ).withColumn("raw", F.from_xml(F.col("text"), RAW_SCHEMA, XML_OPTIONS))
+    ).select("*", computed_once(F.from_xml(F.col("text"), RAW_SCHEMA, XML_OPTIONS)).alias("raw"))
     closed = F.col("text").contains("</user>") | F.col("text").rlike(r"^[ \t]*<user([ \t][^>]*)?/>")
     elem_records = _classify(elem_records, closed)
 
