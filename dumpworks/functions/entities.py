@@ -43,4 +43,4 @@ def decode_entities(col: Column | str) -> Column:
         )
 
     tail = F.array_join(F.transform(F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))), piece), "")
-    return F.concat(F.element_at(parts, 1), tail)
+    return F.when(text.contains("&"), F.concat(F.element_at(parts, 1), tail)).otherwise(text)
