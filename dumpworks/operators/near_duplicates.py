@@ -1,8 +1,7 @@
 """Near-duplicate profile texts by MinHash locality-sensitive hashing.
 
-Every profile's distinct word set gets ``bands * rows`` MinHash values, each
-the minimum over its words of a seeded 64-bit hash (built-in ``xxhash64``, so
-the signature is computed inside the JVM). Profiles agreeing on all values of
+Every profile's distinct word set gets ``bands * rows`` MinHash values (see
+:mod:`dumpworks.functions.minhash`). Profiles agreeing on all values of
 some band become candidates; every candidate's exact Jaccard similarity is
 then computed from the word sets and only pairs at or above
 ``min_similarity`` are kept, so no returned pair is below the threshold.
@@ -19,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dumpworks.functions.minhash import minhash_signature
 from dumpworks.session import checkpoint_dir
 
 BANDS = 12
@@ -40,10 +40,7 @@ def profile_word_sets(profiles: DataFrame, words_col: str = "words") -> DataFram
 def minhash_bands(sets: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """(set_id, band, band_key) for every distinct word set."""
     hashed = sets.select("set_id", F.transform("words", lambda w: F.xxhash64(w)).alias("h"))
-    sig = F.array(*[
-        F.array_min(F.transform("h", lambda h, s=seed: F.xxhash64(F.lit(s), h))) for seed in range(bands * rows)
-    ])
-    keyed = hashed.select("set_id", sig.alias("sig"))
+    keyed = hashed.select("set_id", minhash_signature("h", bands * rows).alias("sig"))
     band_keys = F.array(*[
         F.struct(F.lit(b).alias("band"), F.xxhash64(F.slice("sig", b * rows + 1, rows)).alias("key"))
         for b in range(bands)
