@@ -18,12 +18,15 @@ def like_pattern(term: str) -> str:
 
 
 def matches_term(text: Column | str, term: str) -> Column:
-    """Case-insensitive wildcard match anywhere in ``text``; NULL never matches."""
+    """Case-insensitive wildcard match anywhere in ``text``. NULL text gives
+    NULL, which a filter treats as no match; leaving it NULL (not false) lets
+    Spark push ``IsNotNull(text)`` into the scan."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(F.lower(col).like(like_pattern(term)), F.lit(False))
+    return F.lower(col).like(like_pattern(term))
 
 
 def contains_term(text: Column | str, term: str) -> Column:
-    """Case-insensitive literal substring match; ``%`` and ``_`` match themselves."""
+    """Case-insensitive literal substring match; ``%`` and ``_`` match
+    themselves. NULL text gives NULL (no match in a filter)."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(F.lower(col).contains(F.lower(F.lit(term))), F.lit(False))
+    return F.lower(col).contains(F.lower(F.lit(term)))

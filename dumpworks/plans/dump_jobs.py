@@ -7,6 +7,7 @@ write (exports, quarantines, reshaped documents) write under a fresh folder of
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,8 +123,13 @@ def dump_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     records are quarantined with file and line number."""
     parsed, _, _ = _parsed(spark, data_dir)
     target = out_dir or fresh_dir(spark, "dump_reports")
-    parsed.bad_records().write.mode("overwrite").parquet(f"{target}/_bad_records")
-    return run_report_batch(parsed.good_records(), target)
+    # Parse once: the quarantine and the six reports read the same records.
+    parsed.records = parsed.records.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed.bad_records().write.mode("overwrite").parquet(f"{target}/_bad_records")
+        return run_report_batch(parsed.good_records(), target)
+    finally:
+        parsed.records.unpersist()
 
 
 def newest_snapshot_records(parsed: ParsedDumps, files: DataFrame) -> DataFrame:
