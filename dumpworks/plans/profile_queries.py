@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dumpworks.functions.dates import lenient_date_sql
 from dumpworks.operators import approx, profiles, reports
+from dumpworks.session import fresh_dir
 from dumpworks.sources.tables import user_profiles
 
 CD_SQL = lenient_date_sql("CreationDate")
@@ -112,9 +113,12 @@ SELECT Id, site, CreationDate FROM user_profiles
 WHERE CreationDate IS NOT NULL AND {CD_SQL} IS NULL"""
 
 
-def date_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records whose CreationDate is present but yields no date."""
-    return reports.date_parse_failures(_users(spark, data_dir))
+def date_parse_failures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Records whose CreationDate is present but yields no date, written to a
+    quarantine table and returned."""
+    target = out_dir or fresh_dir(spark, "date_quarantine")
+    reports.date_parse_failures(_users(spark, data_dir)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 # --- site, period and account reports ------------------------------------

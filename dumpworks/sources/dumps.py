@@ -106,7 +106,7 @@ def _classify(parsed: DataFrame, tag_ok: Column) -> DataFrame:
     well_formed = raw[CORRUPT].isNull() & tag_ok
     numeric_bad = _numeric_problem(raw)
     reason = (
-        F.when(~tag_ok, F.lit("unclosed_record"))
+        F.when(~tag_ok, F.lit("unclosed_or_foreign_record"))
         .when(raw[CORRUPT].isNotNull(), F.lit("malformed_record"))
         .when(numeric_bad, F.lit("non_integer_value"))
     )
@@ -176,7 +176,7 @@ def parse_dumps(lines: DataFrame, files: DataFrame, chunk_size: int = 1 << 16) -
         .withColumn("norm", norm)
         .withColumn("trimmed", trimmed)
         .withColumn("frame", is_frame_line(F.col("trimmed")))
-        .withColumn("row_start", F.col("trimmed").rlike(r"^<row[ \t/>]"))
+        .withColumn("row_start", F.col("trimmed").startswith("<row"))
     )
     file_cols = ["dump_file", "site", "snapshot_date", "form"]
 
@@ -186,7 +186,7 @@ def parse_dumps(lines: DataFrame, files: DataFrame, chunk_size: int = 1 << 16) -
         *file_cols, "line_no", F.col("norm").alias("text"),
         computed_once(F.from_xml(F.col("norm"), RAW_SCHEMA, XML_OPTIONS)).alias("raw"),
     )
-    attr_records = _classify(attr_records, F.lit(True))
+    attr_records = _classify(attr_records, F.col("text").rlike(r"^[ \t]*<row[ \t/>]"))
 
     # element form: assign lines to the record opened by the latest <user> line
     elem = base.where(F.col("form") == "element")

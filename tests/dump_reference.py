@@ -53,13 +53,17 @@ def read_dumps(data_dir: str):
         if files[f] == "attribute":
             for n, line in rows:
                 text = _norm(line)
-                if not re.match(r"[ \t]*<row[ \t/>]", text):
+                if not text.lstrip(" \t").startswith("<row"):
                     continue
                 try:
-                    values = dict(ET.fromstring(text).attrib)
+                    root = ET.fromstring(text)
                 except ET.ParseError:
                     bad.add((f, n))
                     continue
+                if root.tag != "row":
+                    bad.add((f, n))
+                    continue
+                values = dict(root.attrib)
                 typed = _typed(values)
                 if typed is None:
                     bad.add((f, n))
