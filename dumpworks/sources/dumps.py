@@ -81,6 +81,20 @@ def manifest(files: DataFrame) -> DataFrame:
     )
 
 
+MANIFEST_BROADCAST_ROWS = 2_000_000
+"""Largest manifest (one row per dump file, a few short columns) that is
+broadcast to the line scan; beyond it the join shuffles, and adaptive
+execution splits the partitions of very large files."""
+
+
+def with_manifest(lines: DataFrame, info: DataFrame) -> DataFrame:
+    """Attach each line's file information. The manifest is counted first:
+    only a manifest of checked size is broadcast, so the lines are never
+    shuffled by file (a hot file would otherwise land in one task)."""
+    small = info.count() <= MANIFEST_BROADCAST_ROWS
+    return lines.join(F.broadcast(info) if small else info, "dump_file")
+
+
 def _typed(raw: Column) -> list[Column]:
     cols = []
     for f in USER_FIELDS:
@@ -172,7 +186,7 @@ def parse_dumps(lines: DataFrame, files: DataFrame, chunk_size: int = 1 << 16) -
     norm = normalized_line(F.col("line"))
     trimmed = blank_trimmed(norm)
     base = (
-        lines.join(info, "dump_file")
+        with_manifest(lines, info)
         .withColumn("norm", norm)
         .withColumn("trimmed", trimmed)
         .withColumn("frame", is_frame_line(F.col("trimmed")))
