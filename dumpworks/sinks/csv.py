@@ -62,6 +62,18 @@ def _fs(spark, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
+def _drop_checksum(spark, fs, target) -> None:
+    """On a checksummed file system (the local one) the rename also moved
+    the part file's hidden ``.crc`` companion; remove it so the folder holds
+    only the named file."""
+    checksummed = spark._jvm.java.lang.Class.forName("org.apache.hadoop.fs.ChecksumFileSystem")
+    if checksummed.isInstance(fs):
+        crc = fs.getChecksumFile(target)
+        raw = fs.getRawFileSystem()
+        if raw.exists(crc):
+            raw.delete(crc, False)
+
+
 def write_single_csv(df: DataFrame, folder: str, name: str) -> str:
     """Write ``df`` as exactly one CSV file ``folder/name``, in ``df``'s order.
 
@@ -83,6 +95,7 @@ def write_single_csv(df: DataFrame, folder: str, name: str) -> str:
             fs.delete(target, False)
         if not fs.rename(parts[0], target):
             raise RuntimeError(f"could not move the CSV file to {target}")
+        _drop_checksum(spark, fs, target)
     finally:
         fs.delete(staging_path, True)
     return f"{folder.rstrip('/')}/{name}"
