@@ -19,13 +19,14 @@ def word_counts(users: DataFrame) -> DataFrame:
     (word, 0, 1); one explode and one partial + final aggregate count both, so
     frequent words are combined map-side.
     """
-    w = words(html_to_text("AboutMe"))
+    w = F.col("w")
     tagged = F.concat(
         F.transform(w, lambda x: F.struct(x.alias("word"), F.lit(1).alias("o"), F.lit(0).alias("u"))),
         F.transform(F.array_distinct(w), lambda x: F.struct(x.alias("word"), F.lit(0).alias("o"), F.lit(1).alias("u"))),
     )
     return (
         users.where(F.col("AboutMe").isNotNull())
+        .select(words(html_to_text("AboutMe")).alias("w"))
         .select(F.explode(tagged).alias("t"))
         .groupBy(F.col("t.word").alias("word"))
         .agg(F.sum("t.o").cast("bigint").alias("occurrences"), F.sum("t.u").cast("bigint").alias("users"))
