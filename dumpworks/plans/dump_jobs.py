@@ -69,8 +69,8 @@ def reshape_attribute_dumps(
     docs = f"{out_dir.rstrip('/')}/documents"
     ordered = raw.repartition("dump_file").sortWithinPartitions("dump_file", "_source_line")
     write_xml(ordered.select("dump_file", *RESHAPED_SCHEMA.fieldNames()), docs,
-              partition_by=["dump_file"], max_records_per_file=max_records_per_file)
-    parsed.quarantined_lines().write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/rejected_lines")
+              partition_by=["dump_file"], max_records_per_file=max_records_per_file, mode="errorifexists")
+    parsed.quarantined_lines().write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/rejected_lines")
     back = read_xml(spark, docs, RESHAPED_SCHEMA)
     return back.select("dump_file", F.col("_source_line").alias("line_no"), *USER_FIELDS)
 
@@ -108,7 +108,7 @@ def dump_line_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None
     written to a quarantine table and returned."""
     parsed, _, _ = _parsed(spark, data_dir)
     target = out_dir or fresh_dir(spark, "line_quarantine")
-    parsed.quarantined_lines().write.mode("overwrite").parquet(target)
+    parsed.quarantined_lines().write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

@@ -117,7 +117,7 @@ def date_parse_failures(spark: SparkSession, data_dir: str, out_dir: str | None
     """Records whose CreationDate is present but yields no date, written to a
     quarantine table and returned."""
     target = out_dir or fresh_dir(spark, "date_quarantine")
-    reports.date_parse_failures(_users(spark, data_dir)).write.mode("overwrite").parquet(target)
+    reports.date_parse_failures(_users(spark, data_dir)).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

@@ -79,7 +79,8 @@ def write_single_csv(df: DataFrame, folder: str, name: str) -> str:
 
     The rows go through one task (``coalesce(1)``), so this is meant for
     reports of moderate size. The file is written into a fresh staging folder
-    inside ``folder`` and renamed into place; an older ``name`` is replaced.
+    inside ``folder`` and renamed into place in one step that replaces an
+    older ``name``; the staging folder (made here) is removed afterwards.
     Raises if the write does not yield exactly one part file.
     """
     spark = df.sparkSession
@@ -91,10 +92,11 @@ def write_single_csv(df: DataFrame, folder: str, name: str) -> str:
         if len(parts) != 1:
             raise RuntimeError(f"expected one CSV part file in {staging}, found {len(parts)}")
         _, target = _fs(spark, f"{folder.rstrip('/')}/{name}")
-        if fs.exists(target):
-            fs.delete(target, False)
-        if not fs.rename(parts[0], target):
-            raise RuntimeError(f"could not move the CSV file to {target}")
+        jvm = spark._jvm
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration())
+        rename_options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        rename_options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+        context.rename(parts[0], target, rename_options)
         _drop_checksum(spark, fs, target)
     finally:
         fs.delete(staging_path, True)
