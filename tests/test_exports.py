@@ -2,14 +2,12 @@
 
 import csv
 import glob
-import io
 import os
 
 from pyspark.sql import functions as F
 
 from dumpworks.operators import reports
 from dumpworks.plans import dump_jobs, export_jobs
-from dumpworks.plans.report_batch import run_report_batch
 from dumpworks.sinks.csv import write_csv, write_single_csv
 from dumpworks.sources.tables import user_profiles
 from tests.conftest import data_root

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from dumpworks.functions.dates import lenient_date
 from dumpworks.functions.entities import decode_entities

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from dumpworks.functions.dates import lenient_date
 from dumpworks.operators import dump_checks, reports
 from dumpworks.sources import tables
 from dumpworks.sources.dumps import parse_dumps
@@ -37,7 +38,7 @@ def test_counts_survive_restart(spark, scratch):
     root = os.path.join(scratch, "stream_counts")
     files = _split_table(users, root, 6)
     live = os.path.join(root, "in", "user_profiles.parquet")
-    key = F.date_format(jobs.lenient_date("CreationDate"), "yyyy-MM")
+    key = F.date_format(lenient_date("CreationDate"), "yyyy-MM")
     for batch in (files[:3], files[3:]):
         _stage(batch, live)
         stream = stream_table(spark, os.path.join(root, "in"), "user_profiles", max_files_per_trigger=1)

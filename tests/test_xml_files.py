@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from dumpworks.functions.dates import with_registration_date
 from dumpworks.operators import reports
