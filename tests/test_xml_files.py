@@ -8,6 +8,7 @@ from dumpworks.functions.dates import with_registration_date
 from dumpworks.operators import reports
 from dumpworks.sources import xml_files
 
+# Made-up users; the last row is deliberately cut short.
 ATTRIBUTE_FILE = """<?xml version="1.0" encoding="utf-8"?>
 <users>
   <row Id="-7" Reputation="9" CreationDate="2019-12-31T23:59:59.999" DisplayName="Robot" Location="Alder, ZZ" AboutMe="&lt;p&gt;Likes &quot;MAPS&quot;, tea&#xD;&#xA;and rain&lt;/p&gt;&#xA;" />
