@@ -143,7 +143,8 @@ def site_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """The six reports per site over the site's newest snapshot."""
     parsed, _, files = _parsed(spark, data_dir)
     users = newest_snapshot_records(parsed, files)
-    return run_site_report_batch(users, out_dir or fresh_dir(spark, "site_reports"))
+    sites = [r["site"] for r in files.select("site").distinct().collect()]
+    return run_site_report_batch(users, out_dir or fresh_dir(spark, "site_reports"), sites=sites)
 
 
 def _snapshot_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

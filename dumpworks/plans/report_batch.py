@@ -56,18 +56,24 @@ def per_site_reports(users: DataFrame, term: str = reports.DEFAULT_SEARCH_TERM)
     ]
 
 
-def run_site_report_batch(users: DataFrame, out_dir: str, term: str = reports.DEFAULT_SEARCH_TERM) -> DataFrame:
+def run_site_report_batch(
+    users: DataFrame, out_dir: str, term: str = reports.DEFAULT_SEARCH_TERM, sites: list[str] | None = None
+) -> DataFrame:
     """Write the six reports per site (``<report>/site=<site>/``) and return
-    (site, report, rows). The per-site counts (six per site) are the job's
-    summary and are gathered on the driver; the reports themselves are not."""
+    (site, report, rows) for every site of ``sites`` (default: the sites
+    present in ``users``) and every report, 0 where a report has no rows.
+    The per-site counts (six per site) are the job's summary and are gathered
+    on the driver; the reports themselves are not."""
     spark = users.sparkSession
     base = with_registration_date(users).persist(StorageLevel.MEMORY_AND_DISK)
     written = []
     try:
+        if sites is None:
+            sites = [r["site"] for r in base.select("site").distinct().collect()]
         for name, report in per_site_reports(base, term):
             write_csv(report, f"{out_dir.rstrip('/')}/{name}", partition_by=["site"])
-            per_site = report.groupBy("site").agg(F.count(F.lit(1)).alias("rows")).collect()
-            written.extend((r["site"], name, int(r["rows"])) for r in per_site)
+            per_site = {r["site"]: int(r["rows"]) for r in report.groupBy("site").agg(F.count(F.lit(1)).alias("rows")).collect()}
+            written.extend((site, name, per_site.get(site, 0)) for site in sorted(set(sites) | set(per_site)))
     finally:
         base.unpersist()
     return spark.createDataFrame(written, "site string, report string, rows bigint")

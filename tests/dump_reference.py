@@ -35,9 +35,11 @@ def _typed(values: dict) -> tuple | None:
     return tuple(out)
 
 
-def read_dumps(data_dir: str):
+def read_dumps(data_dir: str, raw: dict | None = None):
     """Returns (good, bad): good maps (dump_file, line_no) to the 14 typed
-    values; bad is the set of (dump_file, line_no) of bad records."""
+    values; bad is the set of (dump_file, line_no) of bad records. When
+    ``raw`` is a dict it receives, for every well-formed record, the list of
+    (name, text) pairs of its attributes or children."""
     con = duckdb.connect()
     files = dict(con.execute(
         f"SELECT dump_file, arg_min(form, arrived_at) FROM read_parquet('{data_dir}/dump_files.parquet') GROUP BY 1"
@@ -64,6 +66,8 @@ def read_dumps(data_dir: str):
                     bad.add((f, n))
                     continue
                 values = dict(root.attrib)
+                if raw is not None:
+                    raw[(f, n)] = list(root.attrib.items())
                 typed = _typed(values)
                 if typed is None:
                     bad.add((f, n))
@@ -95,6 +99,8 @@ def read_dumps(data_dir: str):
                     bad.add((f, n))
                     continue
                 values = {c.tag: (c.text or "") for c in root}
+                if raw is not None:
+                    raw[(f, n)] = [(c.tag, c.text or "") for c in root]
                 typed = _typed(values)
                 if typed is None:
                     bad.add((f, n))
