@@ -84,3 +84,22 @@ def test_ingest_and_validation_match_batch(spark, scratch):
     got_status = sorted(map(tuple, jobs.latest_status(spark, root + "/valid").collect()), key=repr)
     want_status = sorted(map(tuple, dump_checks.completeness(parsed, lines, manifest).collect()), key=repr)
     assert got_status == want_status
+
+
+def test_watermark_drops_only_late_records(spark, scratch):
+    # Made-up registrations arriving in two files: the second carries one
+    # record far older than the watermark and one just inside it.
+    root = os.path.join(scratch, "stream_windows")
+    live = os.path.join(root, "in", "user_profiles.parquet")
+    schema = "Id long, CreationDate string, site string"
+    first = [(1, "2020-06-01T00:00:00.000", "s"), (2, "2020-06-20T00:00:00.000", "s"), (3, "2020-09-30T00:00:00.000", "s")]
+    second = [(4, "2010-01-01T00:00:00.000", "s"), (5, "2020-08-15T00:00:00.000", "s"), (6, "junk", "s")]
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(os.path.join(root, f"part{i}"))
+        src = [f for f in os.listdir(os.path.join(root, f"part{i}")) if f.endswith(".parquet")][0]
+        _stage([os.path.join(root, f"part{i}", src)], live)
+        stream = stream_table(spark, os.path.join(root, "in"), "user_profiles")
+        jobs.site_windows(stream, root + "/out", root + "/cp").awaitTermination()
+    log = spark.read.parquet(root + "/out")
+    counted = log.groupBy("window_start").agg(F.max_by("Count", "batch_id").alias("c")).agg(F.sum("c")).first()[0]
+    assert counted == 4
