@@ -87,11 +87,16 @@ broadcast to the line scan; beyond it the join shuffles, and adaptive
 execution splits the partitions of very large files."""
 
 
-def with_manifest(lines: DataFrame, info: DataFrame) -> DataFrame:
-    """Attach each line's file information. The manifest is counted first:
-    only a manifest of checked size is broadcast, so the lines are never
-    shuffled by file (a hot file would otherwise land in one task)."""
-    small = info.count() <= MANIFEST_BROADCAST_ROWS
+def manifest_forms(info: DataFrame) -> dict[str, int]:
+    """Number of listed files per form (one tiny aggregate of the manifest)."""
+    return {r["form"]: int(r["n"]) for r in info.groupBy("form").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
+def with_manifest(lines: DataFrame, info: DataFrame, files: int) -> DataFrame:
+    """Attach each line's file information. Only a manifest of checked size
+    (``files`` rows) is broadcast, so the lines are never shuffled by file (a
+    hot file would otherwise land in one task)."""
+    small = files <= MANIFEST_BROADCAST_ROWS
     return lines.join(F.broadcast(info) if small else info, "dump_file")
 
 
@@ -180,29 +185,26 @@ class ParsedDumps:
         return lines.where(keep).select("dump_file", "line_no", "line", reason.alias("reason"))
 
 
-def parse_dumps(lines: DataFrame, files: DataFrame, chunk_size: int = 1 << 16) -> ParsedDumps:
-    """Parse every file listed in ``files`` (either form) from ``lines``."""
-    info = manifest(files)
-    norm = normalized_line(F.col("line"))
-    trimmed = blank_trimmed(norm)
-    base = (
-        with_manifest(lines, info)
-        .withColumn("norm", norm)
-        .withColumn("trimmed", trimmed)
-        .withColumn("frame", is_frame_line(F.col("trimmed")))
-        .withColumn("row_start", F.col("trimmed").startswith("<row"))
-    )
-    file_cols = ["dump_file", "site", "snapshot_date", "form"]
+FILE_COLUMNS = ["dump_file", "site", "snapshot_date", "form"]
+LINE_COLUMNS = [*FILE_COLUMNS, "line_no", "line", "frame", "row_start", "record_line"]
+
 
-    # attribute form: one record per <row line
+def _attribute_form(base: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records and lines of attribute-form files: one record per ``<row`` line."""
     attr = base.where(F.col("form") == "attribute")
-    attr_records = attr.where("row_start").select(
-        *file_cols, "line_no", F.col("norm").alias("text"),
+    records = attr.where("row_start").select(
+        *FILE_COLUMNS, "line_no", F.col("norm").alias("text"),
         computed_once(F.from_xml(F.col("norm"), RAW_SCHEMA, XML_OPTIONS)).alias("raw"),
     )
-    attr_records = _classify(attr_records, F.col("text").rlike(r"^[ \t]*<row[ \t/>]"))
+    records = _classify(records, F.col("text").rlike(r"^[ \t]*<row[ \t/>]"))
+    lines = attr.withColumn("record_line", F.when(F.col("row_start"), F.col("line_no"))).select(*LINE_COLUMNS)
+    return records, lines
 
-    # element form: assign lines to the record opened by the latest <user> line
+
+def _element_form(base: DataFrame, chunk_size: int) -> tuple[DataFrame, DataFrame]:
+    """Records and lines of element-form files: each line is assigned to the
+    record opened by the latest ``<user>`` line, unless a ``</user>`` came in
+    between; each record's lines are gathered in order and parsed."""
     elem = base.where(F.col("form") == "element")
     is_start = F.col("trimmed").rlike(r"^<user([ \t][^>]*)?/?>")
     is_end = F.col("norm").contains("</user>") | F.col("trimmed").rlike(r"^<user([ \t][^>]*)?/>")
@@ -214,27 +216,45 @@ def parse_dumps(lines: DataFrame, files: DataFrame, chunk_size: int = 1 << 16) -
     inside = F.col("__start").isNotNull() & (
         F.col("__end_before").isNull() | (F.col("__end_before") < F.col("__start"))
     )
-    elem_lines = scanned.withColumn("record_line", F.when(inside, F.col("__start"))).drop(
-        "__start", "__end_before"
-    )
+    lines = scanned.withColumn("record_line", F.when(inside, F.col("__start"))).drop("__start", "__end_before")
     gathered = (
-        elem_lines.where(F.col("record_line").isNotNull())
-        .groupBy(*file_cols, "record_line")
+        lines.where(F.col("record_line").isNotNull())
+        .groupBy(*FILE_COLUMNS, "record_line")
         .agg(F.sort_array(F.collect_list(F.struct("line_no", "norm"))).alias("parts"))
     )
     text = F.array_join(F.transform("parts", lambda p: p["norm"]), "\n")
-    elem_records = gathered.select(
-        *file_cols, F.col("record_line").alias("line_no"), text.alias("text")
+    records = gathered.select(
+        *FILE_COLUMNS, F.col("record_line").alias("line_no"), text.alias("text")
     ).select("*", computed_once(F.from_xml(F.col("text"), RAW_SCHEMA, XML_OPTIONS)).alias("raw"))
     closed = F.col("text").contains("</user>") | F.col("text").rlike(r"^[ \t]*<user([ \t][^>]*)?/>")
-    elem_records = _classify(elem_records, closed)
+    return _classify(records, closed), lines.select(*LINE_COLUMNS)
+
 
-    records = attr_records.unionByName(elem_records)
-    all_lines = (
-        attr.withColumn("record_line", F.when(F.col("row_start"), F.col("line_no")))
-        .unionByName(elem_lines)
-        .select(*file_cols, "line_no", "line", "frame", "row_start", "record_line")
+def parse_dumps(lines: DataFrame, files: DataFrame, chunk_size: int = 1 << 16) -> ParsedDumps:
+    """Parse every file listed in ``files`` (either form) from ``lines``.
+
+    Only the forms present in the manifest are planned, so a scan of one form
+    carries no empty stages for the other.
+    """
+    info = manifest(files)
+    forms = manifest_forms(info)
+    norm = normalized_line(F.col("line"))
+    base = (
+        with_manifest(lines, info, sum(forms.values()))
+        .withColumn("norm", norm)
+        .withColumn("trimmed", blank_trimmed(norm))
+        .withColumn("frame", is_frame_line(F.col("trimmed")))
+        .withColumn("row_start", F.col("trimmed").startswith("<row"))
     )
+    parts = []
+    if "attribute" in forms or "element" not in forms:
+        parts.append(_attribute_form(base))
+    if "element" in forms:
+        parts.append(_element_form(base, chunk_size))
+    records, all_lines = parts[0]
+    for more_records, more_lines in parts[1:]:
+        records = records.unionByName(more_records)
+        all_lines = all_lines.unionByName(more_lines)
     return ParsedDumps(records=records, lines=all_lines)
 
 
