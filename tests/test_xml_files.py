@@ -85,7 +85,7 @@ def test_books_and_schema_from_files(spark, scratch):
    </book>
 </catalog>
 """
-    folder = _write(os.path.join(scratch, "books_xml"), "books.xml", catalog)
+    folder = _write(os.path.join(scratch, "catalog_xml"), "catalog.xml", catalog)
     books = {r._id: r for r in xml_files.read_books(spark, folder).collect()}
     assert books["bk1"].author == ["Last, First", "Other, Name"] and books["bk1"].title == "A Title"
     assert books["bk1"].description == "line one,\n      line two"
