@@ -52,21 +52,25 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
 def normalized_line(line: Column) -> Column:
-    """The line without a leading byte-order mark and one trailing CR."""
-    return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), "\r$", "")
+    """The line without one trailing CR and a leading byte-order mark
+    (plain string functions: regular expressions cost several times more on
+    every line of every dump)."""
+    no_cr = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
+    return F.when(no_cr.startswith("\ufeff"), no_cr.substr(F.lit(2), F.length(no_cr))).otherwise(no_cr)
 
 
 def blank_trimmed(text: Column) -> Column:
-    return F.regexp_replace(text, r"^[ \t]+|[ \t]+$", "")
+    """The text without leading and trailing spaces and tabs."""
+    return F.btrim(text, F.lit(" \t"))
 
 
 def is_frame_line(trimmed: Column) -> Column:
     """Empty lines, the XML declaration, the ``users`` root tags and comments."""
     return (
         (trimmed == "")
-        | trimmed.rlike(r"^<\?xml[^>]*\?>$")
+        | (trimmed.startswith("<?xml") & trimmed.endswith("?>"))
         | trimmed.isin("<users>", "</users>")
-        | trimmed.rlike(r"^<!--.*-->$")
+        | (trimmed.startswith("<!--") & trimmed.endswith("-->"))
     )
 
 
