@@ -28,11 +28,16 @@ def running_max_flagged(
     position: str,
     specs: list[tuple[str, Column, bool]],
     chunk_size: int = DEFAULT_CHUNK,
+    chunk: str = "__chunk",
+    keep_chunk: bool = False,
 ) -> DataFrame:
     """Add, for each ``(name, flag, inclusive)``, the largest ``position`` of a
     row of the same ``keys`` where ``flag`` holds, among rows at or before
-    (``inclusive``) or strictly before the current one. NULL when none."""
-    chunk = "__chunk"
+    (``inclusive``) or strictly before the current one. NULL when none.
+
+    The result is hash-partitioned by ``keys`` and the chunk number; with
+    ``keep_chunk`` the chunk number stays as column ``chunk`` so later steps
+    can group within that partitioning without another shuffle."""
     d = df.withColumn(chunk, F.floor(F.col(position) / F.lit(chunk_size)))
     for name, flag, _ in specs:
         d = d.withColumn(f"__v_{name}", F.when(flag, F.col(position)))
@@ -48,5 +53,5 @@ def running_max_flagged(
     d = d.join(carry, [*keys, chunk], "left")
     for name, _, _ in specs:
         d = d.withColumn(name, F.coalesce(F.col(f"__w_{name}"), F.col(f"__c_{name}")))
-    drop = [chunk] + [f"__{p}_{n}" for n, _, _ in specs for p in ("v", "w", "c")]
+    drop = ([] if keep_chunk else [chunk]) + [f"__{p}_{n}" for n, _, _ in specs for p in ("v", "w", "c")]
     return d.drop(*drop)

@@ -208,24 +208,46 @@ def _attribute_form(base: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _element_form(base: DataFrame, chunk_size: int) -> tuple[DataFrame, DataFrame]:
     """Records and lines of element-form files: each line is assigned to the
     record opened by the latest ``<user>`` line, unless a ``</user>`` came in
-    between; each record's lines are gathered in order and parsed."""
+    between; each record's lines are gathered in order and parsed.
+
+    The line scan leaves the lines hash-partitioned by (file, chunk). A
+    record whose opening and closing lines fall in one chunk is gathered
+    right there, without another shuffle; only the pieces of records that
+    cross a chunk boundary (or never close) are shuffled by record to be
+    joined up.
+    """
     elem = base.where(F.col("form") == "element")
     is_start = F.col("trimmed").rlike(r"^<user([ \t][^>]*)?/?>")
     is_end = F.col("norm").contains("</user>") | F.col("trimmed").rlike(r"^<user([ \t][^>]*)?/>")
     scanned = running_max_flagged(
-        elem, ["dump_file"], "line_no",
+        elem.withColumn("__is_end", is_end), ["dump_file"], "line_no",
         [("__start", is_start, True), ("__end_before", is_end, False)],
-        chunk_size,
+        chunk_size, chunk="__chunk", keep_chunk=True,
     )
     inside = F.col("__start").isNotNull() & (
         F.col("__end_before").isNull() | (F.col("__end_before") < F.col("__start"))
     )
-    lines = scanned.withColumn("record_line", F.when(inside, F.col("__start"))).drop("__start", "__end_before")
-    gathered = (
+    lines = scanned.withColumn("record_line", F.when(inside, F.col("__start")))
+    pieces = (
         lines.where(F.col("record_line").isNotNull())
+        .groupBy(*FILE_COLUMNS, "__chunk", "record_line")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("line_no", "norm"))).alias("parts"),
+            F.bool_or(F.col("line_no") == F.col("record_line")).alias("__opened_here"),
+            F.bool_or("__is_end").alias("__closed_here"),
+        )
+    )
+    # Both tests read aggregate results, so the filters stay above the
+    # aggregate and the two branches below share one shuffle of the lines.
+    whole_here = F.col("__opened_here") & F.col("__closed_here")
+    complete = pieces.where(whole_here).select(*FILE_COLUMNS, "record_line", "parts")
+    joined_up = (
+        pieces.where(~whole_here)
         .groupBy(*FILE_COLUMNS, "record_line")
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "norm"))).alias("parts"))
+        .agg(F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("__chunk", "parts"))),
+                                   lambda c: c["parts"])).alias("parts"))
     )
+    gathered = complete.unionByName(joined_up)
     text = F.array_join(F.transform("parts", lambda p: p["norm"]), "\n")
     records = gathered.select(
         *FILE_COLUMNS, F.col("record_line").alias("line_no"), text.alias("text")
