@@ -12,7 +12,9 @@ so a bad record never takes its file down with it. Attribute-form records are
 single lines and need no grouping. Element-form lines are first assigned to
 the record whose opening tag precedes them, with a chunked running max (see
 :mod:`dumpworks.operators.sequence`), then each record's lines are gathered
-and joined in line order. No step holds a whole file in one task.
+and joined in line order. Records that open and close inside one chunk are
+gathered where the chunk already is; only records crossing a chunk boundary
+are shuffled again. No step holds a whole file in one task.
 
 The parse keeps three outputs apart:
 
