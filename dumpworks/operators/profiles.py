@@ -236,6 +236,14 @@ def latest_user_versions(users: DataFrame) -> DataFrame:
     )
 
 
+def latest_about_me(users: DataFrame) -> DataFrame:
+    """(site, Id, AboutMe) of the row :func:`latest_user_versions` would pick
+    (greatest LastAccessDate, then Reputation; among rows tied on both, the
+    greatest AboutMe), reading only the columns that decide it."""
+    best = F.max(F.struct("LastAccessDate", "Reputation", "AboutMe")).alias("__best")
+    return users.groupBy("site", "Id").agg(best).select("site", "Id", F.col("__best.AboutMe").alias("AboutMe"))
+
+
 def vote_totals_by_year(users: DataFrame) -> DataFrame:
     def total(c):
         return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")

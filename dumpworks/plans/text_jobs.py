@@ -23,7 +23,7 @@ def about_me_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_about_me(spark: SparkSession, data_dir: str, min_similarity: float = 0.8) -> DataFrame:
     """Pairs of current profiles whose AboutMe word sets are nearly the same."""
-    current = profiles.latest_user_versions(user_profiles(spark, data_dir))
+    current = profiles.latest_about_me(user_profiles(spark, data_dir))
     with_words = current.select("site", "Id", words(html_to_text("AboutMe")).alias("words")).where(
         F.col("words").isNotNull())
     return near_duplicates.near_duplicate_pairs(with_words, min_similarity)
