@@ -64,6 +64,13 @@ def report_preview(users: DataFrame, n: int = 20) -> DataFrame:
     return take_with_positions(users.select("DisplayName", "Reputation"), reputation_sort(), n)
 
 
+def preview(report: DataFrame, n: int = 20) -> DataFrame:
+    """The first ``n`` rows of any report, as shown before exporting it. On a
+    sorted report Spark plans this as a top-k (each partition keeps its own
+    first ``n``), never a full sort."""
+    return report.limit(n)
+
+
 def users_by_location(users: DataFrame) -> DataFrame:
     return users.groupBy("Location").agg(F.count(F.lit(1)).alias("Count"))
 

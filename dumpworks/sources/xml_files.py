@@ -121,15 +121,18 @@ def read_books(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("xml").option("rowTag", "book").options(**opts).schema(schema).load(path)
 
 
+def schema_as_rows(df: DataFrame) -> DataFrame:
+    """A DataFrame's schema as rows of (name, type, nullable), one per
+    top-level field; types in Spark's simple-string form."""
+    rows = [(f.name, f.dataType.simpleString(), f.nullable) for f in df.schema.fields]
+    return df.sparkSession.createDataFrame(rows, "name string, type string, nullable boolean")
+
+
 def xml_schema_rows(spark: SparkSession, path: str, row_tag: str, attribute_prefix: str = "_") -> DataFrame:
     """The schema Spark's XML reader infers for ``path`` (an inference job
     over all records), as one row per top-level field."""
-    schema = (
-        spark.read.format("xml").option("rowTag", row_tag).option("attributePrefix", attribute_prefix)
-        .load(path).schema
-    )
-    rows = [(f.name, f.dataType.simpleString(), f.nullable) for f in schema.fields]
-    return spark.createDataFrame(rows, "name string, type string, nullable boolean")
+    loaded = spark.read.format("xml").option("rowTag", row_tag).option("attributePrefix", attribute_prefix).load(path)
+    return schema_as_rows(loaded)
 
 
 def reshape_attribute_files(spark: SparkSession, src: str, dst: str) -> DataFrame:

@@ -106,3 +106,11 @@ def test_sql_over_users_takes_parameters(spark):
     n = export_jobs.run_sql(spark, users, "SELECT COUNT(*) AS n FROM users WHERE site = :site",
                             args={"site": "quill"}).first().n
     assert n == users.where(F.col("site") == "quill").count()
+
+
+def test_preview_is_a_top_k(spark):
+    users = user_profiles(spark, os.path.join(data_root(), "sf0.01"))
+    top = reports.preview(reports.reputation_order(users))
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
+    assert top.count() == 20
