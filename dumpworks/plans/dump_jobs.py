@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dumpworks.operators import dump_checks, snapshots
+from dumpworks.operators import dump_quality, snapshots
 from dumpworks.operators.xml_fields import schema_rows
 from dumpworks.plans.report_batch import run_report_batch, run_site_report_batch
 from dumpworks.session import fresh_dir
@@ -93,14 +93,14 @@ def dump_field_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dump file and field: records, records carrying it, records carrying
     it empty; follows schema drift between snapshots."""
     parsed, _, files = _parsed(spark, data_dir)
-    return dump_checks.field_presence(parsed, files)
+    return dump_quality.field_presence(parsed, files)
 
 
 def dump_completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each announced dump file against its manifest: declared, parsed and bad
     records, closing tag, status."""
     parsed, lines, files = _parsed(spark, data_dir)
-    return dump_checks.completeness(parsed, lines, files)
+    return dump_quality.completeness(parsed, lines, files)
 
 
 def dump_line_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dumpworks.functions.dates import lenient_date
 from dumpworks.functions.search import matches_term
-from dumpworks.operators import dump_checks
+from dumpworks.operators import dump_quality
 from dumpworks.operators.reports import DEFAULT_SEARCH_TERM
 from dumpworks.session import fresh_dir
 from dumpworks.sources import tables
@@ -218,7 +218,7 @@ def validate_dumps(
         seen = batch.sparkSession.read.parquet(f"{out_dir}/announcements").where(F.col("dump_file").isin(names))
         seen = seen.where(F.col("batch_id") <= batch_id).drop("batch_id")
         file_lines = lines.where(F.col("dump_file").isin(names))
-        status = dump_checks.completeness(parse_dumps(file_lines, seen), file_lines, seen)
+        status = dump_quality.completeness(parse_dumps(file_lines, seen), file_lines, seen)
         status.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/status", batch_id))
 
     return _start(announcements.writeStream.foreachBatch(write), checkpoint, available_now)

@@ -9,7 +9,7 @@ from collections import defaultdict
 import duckdb
 import pytest
 
-from dumpworks.operators import dump_checks, snapshots
+from dumpworks.operators import dump_quality, snapshots
 from dumpworks.operators.xml_fields import schema_rows
 from dumpworks.plans import book_jobs, dump_jobs
 from dumpworks.sources import tables
@@ -32,7 +32,7 @@ def test_field_presence(spark, odd):
     d, raw, _, _, forms = odd
     parsed = parse_dumps(tables.dump_lines(spark, d), tables.dump_files(spark, d))
     got = {(r.dump_file, r.field): (r.records, r.present, r.empty)
-           for r in dump_checks.field_presence(parsed, tables.dump_files(spark, d)).collect()}
+           for r in dump_quality.field_presence(parsed, tables.dump_files(spark, d)).collect()}
     records = defaultdict(int)
     present, empty = defaultdict(int), defaultdict(int)
     for (f, _), pairs in raw.items():

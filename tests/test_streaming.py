@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from dumpworks.functions.dates import lenient_date
-from dumpworks.operators import dump_checks, reports
+from dumpworks.operators import dump_quality, reports
 from dumpworks.sources import tables
 from dumpworks.sources.dumps import parse_dumps
 from dumpworks.streaming import jobs
@@ -82,7 +82,7 @@ def test_ingest_and_validation_match_batch(spark, scratch):
     want = sorted(map(tuple, parsed.good_records(with_file_info=True).select(cols).collect()), key=repr)
     assert got == want
     got_status = sorted(map(tuple, jobs.latest_status(spark, root + "/valid").collect()), key=repr)
-    want_status = sorted(map(tuple, dump_checks.completeness(parsed, lines, manifest).collect()), key=repr)
+    want_status = sorted(map(tuple, dump_quality.completeness(parsed, lines, manifest).collect()), key=repr)
     assert got_status == want_status
 
 
