@@ -62,7 +62,7 @@ def _fs(spark, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
-def _drop_checksum(spark, fs, target) -> None:
+def _remove_crc_companion(spark, fs, target) -> None:
     """On a checksummed file system (the local one) the rename also moved
     the part file's hidden ``.crc`` companion; remove it so the folder holds
     only the named file."""
@@ -97,7 +97,7 @@ def write_single_csv(df: DataFrame, folder: str, name: str) -> str:
         rename_options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
         rename_options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
         context.rename(parts[0], target, rename_options)
-        _drop_checksum(spark, fs, target)
+        _remove_crc_companion(spark, fs, target)
     finally:
         fs.delete(staging_path, True)
     return f"{folder.rstrip('/')}/{name}"
