@@ -50,7 +50,7 @@ RESHAPED_SCHEMA = T.StructType(
 
 
 def reshape_attribute_dumps(
-    parsed: ParsedDumps, out_dir: str, max_records_per_file: int | None = None
+    parsed: ParsedDumps, out_dir: str, max_records_per_file: int | None = None, one_document_per_file: bool = True
 ) -> DataFrame:
     """Rewrite attribute-form records as element-form documents.
 
@@ -60,14 +60,19 @@ def reshape_attribute_dumps(
     rows go to ``out_dir/rejected_lines`` with file and line number. Returns
     the records read back from the written documents.
 
-    One document per file means one writer task per file; for very large
-    dumps pass ``max_records_per_file`` to split a file into several
-    documents.
+    One document per file means one writer task per file. For very large
+    dumps pass ``one_document_per_file=False``: rows are range-partitioned by
+    (file, line), so a big file is written by several tasks as several
+    complete documents in its folder, in line order (``max_records_per_file``
+    caps each document).
     """
     spark = parsed.records.sparkSession
     raw = parsed.raw_records().withColumnRenamed("line_no", "_source_line")
     docs = f"{out_dir.rstrip('/')}/documents"
-    ordered = raw.repartition("dump_file").sortWithinPartitions("dump_file", "_source_line")
+    if one_document_per_file:
+        ordered = raw.repartition("dump_file").sortWithinPartitions("dump_file", "_source_line")
+    else:
+        ordered = raw.repartitionByRange("dump_file", "_source_line").sortWithinPartitions("dump_file", "_source_line")
     write_xml(ordered.select("dump_file", *RESHAPED_SCHEMA.fieldNames()), docs,
               partition_by=["dump_file"], max_records_per_file=max_records_per_file, mode="errorifexists")
     parsed.quarantined_lines().write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/rejected_lines")
