@@ -162,11 +162,13 @@ def cumulative_registrations_by_site(users: DataFrame) -> DataFrame:
 
 
 def account_links(users: DataFrame) -> DataFrame:
-    profiles = (
-        users.where(F.col("AccountId").isNotNull())
-        .groupBy("AccountId", "site", "Id")
-        .agg(F.coalesce(F.max("Reputation"), F.lit(0)).alias("rep"))
-    )
+    """Per network account, over rows with an AccountId: its profiles
+    (distinct (site, Id)), their sites, and the sum and maximum of the
+    profiles' reputations. A profile's reputation is the largest among all
+    its rows (0 if none), also when re-exports tie it to several accounts."""
+    rows = users.where(F.col("AccountId").isNotNull())
+    reputation = rows.groupBy("site", "Id").agg(F.coalesce(F.max("Reputation"), F.lit(0)).alias("rep"))
+    profiles = rows.select("AccountId", "site", "Id").distinct().join(reputation, ["site", "Id"])
     return profiles.groupBy("AccountId").agg(
         _count().alias("profiles"),
         F.countDistinct("site").alias("sites"),

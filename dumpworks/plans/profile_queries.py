@@ -265,8 +265,10 @@ def users_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ACCOUNT_LINKS_SQL = """
-WITH p AS (SELECT AccountId, site, Id, COALESCE(max(Reputation), 0) AS rep FROM user_profiles
-           WHERE AccountId IS NOT NULL GROUP BY 1, 2, 3)
+WITH r AS (SELECT site, Id, COALESCE(max(Reputation), 0) AS rep FROM user_profiles
+           WHERE AccountId IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT DISTINCT u.AccountId, u.site, u.Id, r.rep FROM user_profiles u JOIN r USING (site, Id)
+      WHERE u.AccountId IS NOT NULL)
 SELECT AccountId, COUNT(*) AS profiles, COUNT(DISTINCT site) AS sites,
        CAST(SUM(rep) AS BIGINT) AS total_reputation, max(rep) AS max_reputation
 FROM p GROUP BY AccountId"""
