@@ -206,3 +206,12 @@ def registrations_by_year_from_dumps(spark: SparkSession, data_dir: str) -> Data
 
     parsed, _, _ = _parsed(spark, data_dir)
     return users_by_year(parsed.good_records())
+
+
+def site_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the six reports for every site and every snapshot (not
+    only the newest), to chart each community's growth from the dumps."""
+    from dumpworks.plans.report_batch import report_sizes_by_snapshot
+
+    records, _ = _snapshot_records(spark, data_dir)
+    return report_sizes_by_snapshot(records)

@@ -77,3 +77,28 @@ def run_site_report_batch(
     finally:
         base.unpersist()
     return spark.createDataFrame(written, "site string, report string, rows bigint")
+
+
+def report_sizes_by_snapshot(users: DataFrame, term: str = reports.DEFAULT_SEARCH_TERM) -> DataFrame:
+    """The row counts the six reports would have, per site and snapshot,
+    without writing them: records, distinct locations, search matches,
+    distinct years and months of CD (a NULL key counting as one row).
+
+    One grouped aggregate over (site, snapshot_date); the three distinct
+    counts are planned together, so the records are shuffled once.
+    """
+    base = users if "CD" in users.columns else with_registration_date(users)
+
+    def groups(col):
+        return (F.countDistinct(col) + F.max(col.isNull().cast("int"))).cast("bigint")
+
+    sizes = base.groupBy("site", "snapshot_date").agg(
+        F.count(F.lit(1)).alias("records"),
+        groups(F.col("Location")).alias("locations"),
+        F.count(F.when(matches_term("AboutMe", term), 1)).alias("matches"),
+        groups(F.year("CD")).alias("years"),
+        groups(F.date_format("CD", "yyyy-MM")).alias("months"),
+    )
+    names = dict(zip(reports.REPORT_FILES, ["records", "records", "locations", "matches", "years", "months"]))
+    pairs = ", ".join(f"'{name}', {col}" for name, col in names.items())
+    return sizes.selectExpr("site", "snapshot_date", f"stack({len(names)}, {pairs}) AS (report, rows)")

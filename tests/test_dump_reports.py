@@ -164,3 +164,14 @@ def test_reputation_growth_and_site_reports(spark, scratch):
         hits = sum(1 for r in rows if r[7] is not None and "readytohelp" in r[7].lower())
         assert counts[site + "/SearchAboutMe.csv"] == hits
     assert len(counts) == 6 * len(newest)
+
+
+def test_report_history_agrees_with_site_reports(spark, scratch):
+    d = os.path.join(data_root(), "sf0.1")
+    history = {(r.site, r.snapshot_date, r.report): r.rows for r in dump_jobs.site_report_history(spark, d).collect()}
+    newest = {}
+    for (site, snap, _) in history:
+        newest[site] = max(newest.get(site, snap), snap)
+    written = {(r.site, r.report): r.rows for r in dump_jobs.site_report_job(spark, d, os.path.join(scratch, "hist")).collect()}
+    for (site, report), rows in written.items():
+        assert history.get((site, newest[site], report), 0) == rows, (site, report)
