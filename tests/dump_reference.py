@@ -35,11 +35,12 @@ def _typed(values: dict) -> tuple | None:
     return tuple(out)
 
 
-def read_dumps(data_dir: str, raw: dict | None = None):
+def read_dumps(data_dir: str, raw: dict | None = None, good_lines: set | None = None):
     """Returns (good, bad): good maps (dump_file, line_no) to the 14 typed
     values; bad is the set of (dump_file, line_no) of bad records. When
     ``raw`` is a dict it receives, for every well-formed record, the list of
-    (name, text) pairs of its attributes or children."""
+    (name, text) pairs of its attributes or children. When ``good_lines``
+    is a set it receives (dump_file, line_no) of every line of a good record."""
     con = duckdb.connect()
     files = dict(con.execute(
         f"SELECT dump_file, arg_min(form, arrived_at) FROM read_parquet('{data_dir}/dump_files.parquet') GROUP BY 1"
@@ -73,23 +74,26 @@ def read_dumps(data_dir: str, raw: dict | None = None):
                     bad.add((f, n))
                 else:
                     good[(f, n)] = typed
+                    if good_lines is not None:
+                        good_lines.add((f, n))
         else:
-            start, buf = None, []
+            start, buf, nums = None, [], []
             records = []
             for n, line in rows:
                 text = _norm(line)
                 if re.match(r"[ \t]*<user([ \t][^>]*)?/?>", text):
                     if start is not None:
-                        records.append((start, buf, False))
-                    start, buf = n, [text]
+                        records.append((start, buf, nums, False))
+                    start, buf, nums = n, [text], [n]
                 elif start is not None:
                     buf.append(text)
+                    nums.append(n)
                 if start is not None and ("</user>" in text or re.match(r"[ \t]*<user([ \t][^>]*)?/>", text)):
-                    records.append((start, buf, True))
-                    start, buf = None, []
+                    records.append((start, buf, nums, True))
+                    start, buf, nums = None, [], []
             if start is not None:
-                records.append((start, buf, False))
-            for n, buf, closed in records:
+                records.append((start, buf, nums, False))
+            for n, buf, span, closed in records:
                 if not closed:
                     bad.add((f, n))
                     continue
@@ -106,4 +110,6 @@ def read_dumps(data_dir: str, raw: dict | None = None):
                     bad.add((f, n))
                 else:
                     good[(f, n)] = typed
+                    if good_lines is not None:
+                        good_lines.update((f, k) for k in span)
     return good, bad

@@ -10,7 +10,6 @@ import duckdb
 import pytest
 
 from dumpworks.operators import dump_quality, snapshots
-from dumpworks.operators.xml_fields import schema_rows
 from dumpworks.plans import book_jobs, dump_jobs
 from dumpworks.sources import tables
 from dumpworks.sources.dumps import parse_dumps
@@ -175,3 +174,46 @@ def test_report_history_agrees_with_site_reports(spark, scratch):
     written = {(r.site, r.report): r.rows for r in dump_jobs.site_report_job(spark, d, os.path.join(scratch, "hist")).collect()}
     for (site, report), rows in written.items():
         assert history.get((site, newest[site], report), 0) == rows, (site, report)
+
+
+def _frame(line):
+    t = line
+    if t.endswith("\r"):
+        t = t[:-1]
+    if t.startswith("\ufeff"):
+        t = t[1:]
+    t = t.strip(" \t")
+    return (t == "" or (t.startswith("<?xml") and t.endswith("?>")) or t in ("<users>", "</users>")
+            or (t.startswith("<!--") and t.endswith("-->")))
+
+
+def test_quarantine_and_completeness_match_reference(spark, odd):
+    d, _, good, bad, forms = odd
+    good_lines = set()
+    read_dumps(d, good_lines=good_lines)
+    con = duckdb.connect()
+    lines = con.execute(f"SELECT dump_file, line_no, line FROM read_parquet('{d}/dump_lines.parquet')").fetchall()
+    want_q = {(f, n) for f, n, line in lines if f in forms and (f, n) not in good_lines and not _frame(line)}
+    parsed = parse_dumps(tables.dump_lines(spark, d), tables.dump_files(spark, d))
+    got_q = {(r.dump_file, r.line_no) for r in parsed.quarantined_lines().collect()}
+    assert got_q == want_q
+
+    declared = dict(con.execute(
+        f"SELECT dump_file, arg_max(declared_rows, arrived_at) FROM read_parquet('{d}/dump_files.parquet') GROUP BY 1"
+    ).fetchall())
+    last = {}
+    for f, n, line in sorted(lines):
+        t = line[:-1] if line.endswith("\r") else line
+        t = (t[1:] if t.startswith("\ufeff") else t).strip(" \t")
+        if t:
+            last[f] = t
+    status = dump_quality.completeness(parsed, tables.dump_lines(spark, d), tables.dump_files(spark, d)).collect()
+    assert {r.dump_file for r in status} == set(forms)
+    for r in status:
+        parsed_rows = sum(1 for (f, _) in good if f == r.dump_file)
+        bad_rows = sum(1 for (f, _) in bad if f == r.dump_file)
+        closed = last.get(r.dump_file) == "</users>"
+        want_status = ("truncated" if not closed else "undeclared" if declared[r.dump_file] is None
+                       else "mismatch" if declared[r.dump_file] != parsed_rows + bad_rows else "ok")
+        assert (r.declared_rows, r.parsed_rows, r.bad_records, r.closed, r.status) == (
+            declared[r.dump_file], parsed_rows, bad_rows, closed, want_status)
