@@ -217,3 +217,15 @@ def test_quarantine_and_completeness_match_reference(spark, odd):
                        else "mismatch" if declared[r.dump_file] != parsed_rows + bad_rows else "ok")
         assert (r.declared_rows, r.parsed_rows, r.bad_records, r.closed, r.status) == (
             declared[r.dump_file], parsed_rows, bad_rows, closed, want_status)
+
+
+def test_dump_report_job_counts_and_quarantine(spark, scratch, odd):
+    d, _, good, bad, _ = odd
+    out = os.path.join(scratch, "dump_report_odd")
+    counts = {r.report: r.rows for r in dump_jobs.dump_report_job(spark, d, out).collect()}
+    rows = list(good.values())
+    assert counts["AllUsers.csv"] == counts["AllUsersOrderedByReputation.csv"] == len(rows)
+    assert counts["UsersCountByLocation.csv"] == len({r[6] for r in rows})
+    assert counts["SearchAboutMe.csv"] == sum(1 for r in rows if r[7] is not None and "readytohelp" in r[7].lower())
+    quarantined = {(r.dump_file, r.line_no) for r in spark.read.parquet(os.path.join(out, "_bad_records")).collect()}
+    assert quarantined == bad
