@@ -219,8 +219,9 @@ def _element_form(base: DataFrame, chunk_size: int) -> tuple[DataFrame, DataFram
     joined up.
     """
     elem = base.where(F.col("form") == "element")
-    is_start = F.col("trimmed").rlike(r"^<user([ \t][^>]*)?/?>")
-    is_end = F.col("norm").contains("</user>") | F.col("trimmed").rlike(r"^<user([ \t][^>]*)?/>")
+    opens = F.col("trimmed").startswith("<user")
+    is_start = opens & F.col("trimmed").rlike(r"^<user([ \t][^>]*)?/?>")
+    is_end = F.col("norm").contains("</user>") | (opens & F.col("trimmed").rlike(r"^<user([ \t][^>]*)?/>"))
     scanned = running_max_flagged(
         elem.withColumn("__is_end", is_end), ["dump_file"], "line_no",
         [("__start", is_start, True), ("__end_before", is_end, False)],
