@@ -56,3 +56,25 @@ def test_element_records_never_window_a_whole_file(spark):
     assert all("__chunk" in line for line in windows if "line_no" in line)
     parse_lines = [line for line in plan.split("\n") if "from_xml" in line]
     assert parse_lines and all("Generate" in line and line.count("from_xml") == 1 for line in parse_lines)
+
+
+def test_no_cartesian_or_single_partition_plans(spark):
+    from dumpworks.plans import book_jobs, dump_jobs, profile_queries
+
+    d = os.path.join(data_root(), "sf0.01")
+    jobs = [getattr(profile_queries, n) for n in dir(profile_queries)
+            if callable(getattr(profile_queries, n)) and not n.startswith("_") and n.islower()
+            and getattr(getattr(profile_queries, n), "__module__", "") == profile_queries.__name__
+            and n != "date_parse_failures"]
+    jobs += [book_jobs.xml_scan_books, book_jobs.books_by_author, book_jobs.book_price_stats_by_genre,
+             dump_jobs.xml_scan_elements, dump_jobs.dump_completeness_check, dump_jobs.snapshot_changes,
+             dump_jobs.user_history, dump_jobs.late_dump_deliveries, dump_jobs.site_report_history]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for job in jobs:
+            plan = plan_of(job(spark, d))
+            assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, job.__name__
+            if job is not profile_queries.users_by_reputation:
+                assert "SinglePartition" not in plan, job.__name__
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
