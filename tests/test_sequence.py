@@ -1,0 +1,29 @@
+"""The chunked running maximum against a direct computation."""
+
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from dumpworks.operators.sequence import running_max_flagged
+
+
+@pytest.mark.parametrize("chunk", [1, 3, 7, 1000])
+def test_running_max_matches_direct(spark, chunk):
+    rnd = random.Random(chunk)
+    rows = []
+    for key in ("a", "b", "c"):
+        pos = 0
+        for _ in range(rnd.randint(0, 60)):
+            pos += rnd.randint(1, 4)
+            rows.append((key, pos, rnd.random() < 0.2, rnd.random() < 0.3))
+    df = spark.createDataFrame(rows, "k string, p long, f1 boolean, f2 boolean")
+    out = running_max_flagged(df, ["k"], "p", [("m1", F.col("f1"), True), ("m2", F.col("f2"), False)], chunk)
+    got = {(r.k, r.p): (r.m1, r.m2) for r in out.collect()}
+    want = {}
+    for k, p, _, _ in rows:
+        before = [r for r in rows if r[0] == k and r[1] <= p]
+        m1 = max((r[1] for r in before if r[2]), default=None)
+        m2 = max((r[1] for r in before if r[3] and r[1] < p), default=None)
+        want[(k, p)] = (m1, m2)
+    assert got == want
