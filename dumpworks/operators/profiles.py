@@ -181,12 +181,18 @@ def users_by_website_host(users: DataFrame) -> DataFrame:
     return users.groupBy(website_host("WebsiteUrl").alias("host")).agg(_count().alias("Count"))
 
 
-def search_about_me_terms(users: DataFrame, terms: list[str]) -> DataFrame:
-    """Match counts for many search terms in one scan.
+TERMS_PER_SCAN = 200
+"""Terms tested in one projection; more terms are split into several scans
+so the generated code stays small."""
 
-    Each row is tested against every term inside one projection and only the
-    indices of matching terms are exploded, so no row-by-term product is built
-    and the table is read once. ``users`` counts distinct (site, Id).
+
+def search_about_me_terms(users: DataFrame, terms: list[str], terms_per_scan: int = TERMS_PER_SCAN) -> DataFrame:
+    """Match counts for many search terms.
+
+    Each row is tested against a group of terms inside one projection and
+    only the indices of matching terms are exploded, so no row-by-term
+    product is built; up to ``terms_per_scan`` terms share one scan.
+    ``users`` counts distinct (site, Id).
     """
     distinct_terms: list[str] = list(dict.fromkeys(terms))
     spark = users.sparkSession
@@ -196,15 +202,16 @@ def search_about_me_terms(users: DataFrame, terms: list[str]) -> DataFrame:
     if not distinct_terms:
         return term_table.select("term", F.lit(0).cast("bigint").alias("matches"),
                                  F.lit(0).cast("bigint").alias("users"))
-    hits = F.array_compact(F.array(*[
-        F.when(matches_term("AboutMe", t), F.lit(i)) for i, t in enumerate(distinct_terms)
-    ]))
-    matched = (
-        users.where(F.col("AboutMe").isNotNull())
-        .select("site", "Id", F.explode(hits).alias("term_idx"))
-        .groupBy("term_idx")
-        .agg(_count().alias("matches"), F.countDistinct("site", "Id").alias("users"))
-    )
+    texts = users.where(F.col("AboutMe").isNotNull()).select("site", "Id", "AboutMe")
+    groups = []
+    for start in range(0, len(distinct_terms), terms_per_scan):
+        chunk = list(enumerate(distinct_terms))[start:start + terms_per_scan]
+        hits = F.array_compact(F.array(*[F.when(matches_term("AboutMe", t), F.lit(i)) for i, t in chunk]))
+        groups.append(texts.select("site", "Id", F.explode(hits).alias("term_idx")))
+    exploded = groups[0]
+    for more in groups[1:]:
+        exploded = exploded.unionByName(more)
+    matched = exploded.groupBy("term_idx").agg(_count().alias("matches"), F.countDistinct("site", "Id").alias("users"))
     return (
         term_table.join(matched, "term_idx", "left")
         .select(

@@ -24,3 +24,14 @@ def con(data_dir):
 def test_matches_sql(spark, data_dir, con, name):
     df = getattr(q, name)(spark, data_dir)
     assert_same(df, con, getattr(q, name.upper() + "_SQL"))
+
+
+def test_term_groups_do_not_change_counts(spark, data_dir):
+    from dumpworks.operators import profiles
+    from dumpworks.sources.tables import user_profiles
+
+    users = user_profiles(spark, data_dir)
+    terms = q.DEFAULT_TERMS + ["the", "x%y", "readytohelp"]
+    one = sorted(map(tuple, profiles.search_about_me_terms(users, terms).collect()))
+    split = sorted(map(tuple, profiles.search_about_me_terms(users, terms, terms_per_scan=2).collect()))
+    assert one == split
