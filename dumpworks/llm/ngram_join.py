@@ -32,6 +32,9 @@ BAND_RATIO = 1.3
 CANDIDATE_COST = 8
 """Cost of a needless candidate, in index entries."""
 
+COMMON_SHINGLE = 0.02
+"""Estimated chance that a shingle of a document is in an unrelated one."""
+
 BLOCK_SHINGLES = 300_000
 """Shingles of the sets that are compared together as one block, about."""
 
@@ -61,28 +64,35 @@ def band_limits(largest: int) -> list[tuple[int, int]]:
     return out
 
 
+def _agreement(mean: float, dropped: float) -> float:
+    """How likely two unrelated sets agree in a segment of ``mean`` shingles, if the smallest ``dropped`` share is not indexed."""
+    chance, total = math.exp(-mean), 0.0
+    for size in range(int(4 * mean) + 9):
+        total += max(chance - dropped, 0) * COMMON_SHINGLE**size
+        dropped = max(dropped - chance, 0)
+        chance *= mean / (size + 1)
+    return total * math.exp(-mean)
+
+
 def allocate(number: int, low: int, high: int, sets: int, similar: tuple[int, int]) -> Band:
     """Choose the segments of a band that holds ``sets`` sets.
 
     ``double`` segments weigh two and ``single`` ones weigh one; the weights add
-    up to more than the largest difference by ``spare``. A set of which at most
-    ``spare`` single segments are empty need not index those: were they the only
-    equal ones, the others would differ too much. The choice with the fewest
-    expected index entries and needless candidates wins.
+    up to more than the largest difference by ``spare``. Similar sets then agree in
+    more than ``spare`` single segments (or nearly in a double one), so each can leave out its
+    ``spare`` smallest single segments: the largest one in which they agree is never among
+    them. The choice with the fewest expected index entries and needless candidates wins.
     """
     num, den = similar
     most = (den - num) * (high + high * den // num) // (den + num)
     best = None
-    for double in range((most + 1) // 2 + 1):
-        for spare in range(9):
-            single = most + 1 + spare - 2 * double
-            if single < 0 or single == 0 and spare:
-                continue
+    for double in range((most + 1) // 2 + 1) if most <= 16 else (0,):
+        kept = most + 1 - 2 * double
+        for spare in sorted({math.ceil(kept * share / 20) for share in range(11)}) if kept > 0 else (0,):
+            single = max(kept, 0) + spare
             mean = low / (double + single)
-            empty = math.exp(-mean)
-            many = 1 - sum(math.exp(-single * empty) * (single * empty) ** k / math.factorial(k) for k in range(spare + 1))
-            needless = sets * (single * (empty * max(many, 0)) ** 2 + double * (empty * (1 + mean)) ** 2 * (double + single > 1))
-            cost = single + double * (1 + mean) + CANDIDATE_COST * needless
+            needless = sets * (max(kept, 0) * _agreement(mean, spare / max(single, 1)) + double * (1 + mean) ** 2 * _agreement(mean, 0))
+            cost = max(kept, 0) + double * (1 + mean) + CANDIDATE_COST * needless
             if best is None or cost < best[0]:
                 best = cost, Band(number, low, high, double, single, spare)
     return best[1]
@@ -106,9 +116,9 @@ def segment_keys(shingles: np.ndarray, band: Band) -> np.ndarray:
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(parts, dtype=np.uint64)))
     whole = sums[cuts[1:]] - sums[cuts[:-1]]
     salt = mix(np.arange(count, dtype=np.uint64) + np.uint64((band.number + 1) << 32))
-    empty = np.diff(cuts) == 0
-    empty[: band.double] = False
-    keys = [(whole + salt)[~empty if empty.sum() <= band.spare else slice(None)]]
+    sizes = np.diff(cuts)[band.double :]
+    kept = np.argsort(sizes, kind="stable")[band.spare :] + band.double
+    keys = [(whole + salt)[np.concatenate((np.arange(band.double), kept))]]
     if band.double:
         inner = slice(0, cuts[band.double])
         home = np.repeat(np.arange(band.double), np.diff(cuts[: band.double + 1]))
