@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dumpworks.llm.common import stored, tokenizer_file
-from dumpworks.llm.tokens import Encoder, ids_crc32
+from dumpworks.llm.tokens import encoder, ids_crc32
 
 SEQUENCE = 2048
 """Most tokens in a sequence."""
@@ -59,8 +59,8 @@ _SCHEMA = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id
 
 def _first_pass(path: str, length: int, limit: int):
     def run(batches):
-        encoder, task = Encoder(path), TaskContext.get().partitionId()
-        width = encoder.dtype.itemsize
+        tokens, task = encoder(path), TaskContext.get().partitionId()
+        width = tokens.dtype.itemsize
         packer = Packer(task << 36, length, limit)
         held: dict[int, list[tuple]] = {}  # pieces of open sequences
 
@@ -71,13 +71,13 @@ def _first_pass(path: str, length: int, limit: int):
         kind = None
         for batch in batches:
             kind, out = batch.column(0).type, []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist()), strict=True):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), tokens.encode(batch.column(1).to_pylist()), strict=True):
                 total = len(ids) // width
                 for start in range(0, total, length):
                     own = ids[start * width : (start + length) * width]
                     size = len(own) // width
                     sequence, offset = packer.place(size)
-                    held.setdefault(sequence, []).append((doc_id, start, size, ids_crc32(np.frombuffer(own, encoder.dtype)), total, sequence, offset, own, task))
+                    held.setdefault(sequence, []).append((doc_id, start, size, ids_crc32(np.frombuffer(own, tokens.dtype)), total, sequence, offset, own, task))
             still = {sequence for _, sequence in packer.open}
             for sequence in [s for s in held if s not in still]:
                 out += [(*row, False) for row in held.pop(sequence)]

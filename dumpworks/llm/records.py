@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dumpworks.llm.common import tokenizer_file
-from dumpworks.llm.tokens import Encoder, ids_crc32
+from dumpworks.llm.tokens import encoder, ids_crc32
 
 MASK_DELTA = 0xA282EAD8
 
@@ -67,17 +67,17 @@ def write_token_records(
     kind = dict(docs.dtypes)[id_col]
 
     def run(batches):
-        encoder, store, name = Encoder(path), *file_system(folder)
+        tokens, store, name = encoder(path), *file_system(folder)
         file = f"{uuid.uuid4().hex}.records"
         store.create_dir(name, recursive=True)
         position = before = 0
         with store.open_output_stream(f"{name}/{file}") as out:
             for batch in batches:
                 rows = []
-                for ids in encoder.encode(batch.column(1).to_pylist()):
-                    record = frame(bytes([encoder.dtype.itemsize]) + ids)
+                for ids in tokens.encode(batch.column(1).to_pylist()):
+                    record = frame(bytes([tokens.dtype.itemsize]) + ids)
                     out.write(record)
-                    rows.append((file, position, len(record), before, len(ids) // encoder.dtype.itemsize))
+                    rows.append((file, position, len(record), before, len(ids) // tokens.dtype.itemsize))
                     position, before = position + len(record), before + rows[-1][-1]
                 if rows:
                     yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*rows, strict=True))], ["doc_id", "file", "position", "size", "start", "n_tokens"])

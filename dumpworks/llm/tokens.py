@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -10,9 +11,12 @@ from tokenizers import Tokenizer
 END_ID = 1
 """Id appended to every document."""
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 """Most words held in each of the cache's two generations."""
 
+_TEXTS = 100
+"""Texts whose words are looked up together."""
+
 _ENDINGS = ".,;:!?)]}*#$%&\""
 
 
@@ -55,15 +59,19 @@ class Encoder:
         if not self._by_word:
             return [x + end for x in self._encoded([t or "" for t in texts])]
         out = []
-        for text in texts:
-            words = (text or "").replace("\n", " ").split(" ")
-            kinds = set(words)
-            if not self._new.keys() >= kinds:
-                self._look_up(kinds)
-            out.append(b"".join(map(self._new.__getitem__, words)) + end)
+        for k in range(0, len(texts), _TEXTS):
+            words = [(text or "").replace("\n", " ").split(" ") for text in texts[k : k + _TEXTS]]
+            self._look_up(set().union(*words))
+            out += [b"".join(map(self._new.__getitem__, own)) + end for own in words]
         return out
 
 
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """The encoder for a vocabulary file, kept with its cache for the worker's next tasks."""
+    return Encoder(path)
+
+
 def ids_crc32(ids: np.ndarray) -> int:
     """CRC-32 of ids as little-endian unsigned 32-bit integers."""
     return zlib.crc32(ids.astype("<u4").tobytes())
