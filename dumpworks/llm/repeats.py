@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dumpworks.llm.common import small, stored
+from dumpworks.llm.common import stored
 from dumpworks.llm.shingles import substring_hashes
 
 LENGTH = 100
@@ -25,9 +25,6 @@ LENGTH = 100
 GRAM = 40
 """Bytes of the k-gram that represents a string."""
 
-BROADCAST_ROWS = 200_000
-"""Most documents whose block or repeat positions are sent to every task."""
-
 _POSITION = np.uint64((1 << 28) - 1)
 
 
@@ -90,13 +87,14 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = docs.mapInArrow(_blocks(length, gram), "gram long, block long, doc long, first long, last long").repartition(parts, "gram")
-    kinds = blocks.groupBy("gram", "block").agg(F.min(F.struct("doc", "first", "last")).alias("earliest"), F.count("*").alias("n"))
-    mixed = kinds.groupBy("gram").agg(F.count("*").alias("kinds"), F.max("n").alias("most")).where("kinds > 1 or most > 1").select("gram", "kinds")
+    kinds = blocks.groupBy("gram", "block").agg(F.min(F.struct("doc", "first", "last")).alias("low"), F.max(F.struct("doc", "first", "last")).alias("high"))
+    mixed = kinds.groupBy("gram").agg(F.count("*").alias("kinds"), F.max(F.expr("low <> high")).alias("repeated"))
+    mixed = mixed.where("kinds > 1 or repeated").select("gram", "kinds")
     shared = stored(blocks.join(mixed, "gram"), "shared-blocks")
 
     first = shared.where("kinds > 1").groupBy("gram", "block").agg(F.min(F.struct("doc", "first", "last")).alias("at")).select("at.*")
     spans = stored(first.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("spans")), "open-blocks")
-    strings = docs.join(small(spans, BROADCAST_ROWS), "doc").select("doc", "text", "spans").mapInArrow(_strings(length), "string long, doc long, first long")
+    strings = docs.join(spans, "doc").select("doc", "text", "spans").mapInArrow(_strings(length), "string long, doc long, first long")
     return _later(shared, "block", "last").unionByName(_later(strings.repartition(parts, "string"), "string", "first + 1"))
 
 
@@ -135,5 +133,5 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
         rows = stored(rows.orderBy("doc_id", "text").withColumn("doc", F.monotonically_increasing_id()), "numbered-documents")
     spans = repeated_spans(rows.select("doc", "text"), length).groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     kind = dict(rows.dtypes)["doc_id"]
-    marked = rows.join(small(stored(spans, "repeats"), BROADCAST_ROWS), "doc", "left").select("doc_id", "text", "spans")
+    marked = rows.join(stored(spans, "repeats"), "doc", "left").select("doc_id", "text", "spans")
     return marked.mapInArrow(_cut(length), f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
