@@ -28,8 +28,8 @@ def decode_entities(col: Column | str) -> Column:
 
     def piece(p: Column) -> Column:
         named = F.regexp_extract(p, r"^(amp|lt|gt|quot|apos);", 1)
-        dec = F.regexp_extract(p, r"^#([0-9]{1,7});", 1)
-        hexa = F.regexp_extract(p, r"^#[xX]([0-9a-fA-F]{1,6});", 1)
+        dec = F.regexp_extract(p, r"^#0*([0-9]{1,7});", 1)
+        hexa = F.regexp_extract(p, r"^#[xX]0*([0-9a-fA-F]{1,6});", 1)
         code = F.coalesce(
             F.nullif(dec, F.lit("")).try_cast("int"),
             F.conv(F.nullif(hexa, F.lit("")), 16, 10).try_cast("int"),

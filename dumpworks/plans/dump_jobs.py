@@ -75,7 +75,7 @@ def reshape_attribute_dumps(
         ordered = raw.repartitionByRange("dump_file", "_source_line").sortWithinPartitions("dump_file", "_source_line")
     write_xml(ordered.select("dump_file", *RESHAPED_SCHEMA.fieldNames()), docs,
               partition_by=["dump_file"], max_records_per_file=max_records_per_file, mode="errorifexists")
-    parsed.quarantined_lines().write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/rejected_lines")
+    parsed.quarantined_lines("well_formed").write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/rejected_lines")
     back = read_xml(spark, docs, RESHAPED_SCHEMA)
     return back.select("dump_file", F.col("_source_line").alias("line_no"), *USER_FIELDS)
 
@@ -120,7 +120,7 @@ def dump_line_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None
 def user_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The six-report batch over the element-form dumps; rows written per report."""
     parsed, _, _ = _parsed(spark, data_dir, "element")
-    return run_report_batch(parsed.good_records(), out_dir or fresh_dir(spark, "reports"))
+    return run_report_batch(parsed.good_records().drop("dump_file", "line_no"), out_dir or fresh_dir(spark, "reports"))
 
 
 def dump_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -132,7 +132,7 @@ def dump_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     parsed.records = parsed.records.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         parsed.bad_records().write.mode("overwrite").parquet(f"{target}/_bad_records")
-        return run_report_batch(parsed.good_records(), target)
+        return run_report_batch(parsed.good_records().drop("dump_file", "line_no"), target)
     finally:
         parsed.records.unpersist()
 

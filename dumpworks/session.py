@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
-OUTPUT_CONF = "dumpworks.output.dir"
+OUTPUT_CONF = "spark.dumpworks.output.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -43,7 +43,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs called without an explicit target write.
 
-    ``dumpworks.output.dir`` wins; otherwise a folder next to the checkpoints.
+    ``spark.dumpworks.output.dir`` wins; otherwise a folder next to the checkpoints.
     """
     conf = spark.conf.get(OUTPUT_CONF, None)
     if conf:

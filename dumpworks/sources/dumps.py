@@ -87,25 +87,11 @@ def manifest(files: DataFrame) -> DataFrame:
     )
 
 
-MANIFEST_BROADCAST_ROWS = 2_000_000
-"""Largest manifest (one row per dump file, a few short columns) that is
-broadcast to the line scan; beyond it the join shuffles, and adaptive
-execution splits the partitions of very large files."""
-
-
 def manifest_forms(info: DataFrame) -> dict[str, int]:
     """Number of listed files per form (one tiny aggregate of the manifest)."""
     return {r["form"]: int(r["n"]) for r in info.groupBy("form").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
-def with_manifest(lines: DataFrame, info: DataFrame, files: int) -> DataFrame:
-    """Attach each line's file information. Only a manifest of checked size
-    (``files`` rows) is broadcast, so the lines are never shuffled by file (a
-    hot file would otherwise land in one task)."""
-    small = files <= MANIFEST_BROADCAST_ROWS
-    return lines.join(F.broadcast(info) if small else info, "dump_file")
-
-
 def _typed(raw: Column) -> list[Column]:
     cols = []
     for f in USER_FIELDS:
@@ -171,17 +157,13 @@ class ParsedDumps:
     def bad_records(self) -> DataFrame:
         return self.records.where(~F.col("good")).select("dump_file", "line_no", "reason", "text")
 
-    def quarantined_lines(self) -> DataFrame:
-        """Lines that are neither frame lines nor part of a good record."""
-        good_starts = self.records.where("good").select(
+    def quarantined_lines(self, kept: str = "good") -> DataFrame:
+        """Lines that are neither frame lines nor part of a ``kept`` record (``good`` or ``well_formed``)."""
+        good_starts = self.records.where(kept).select(
             "dump_file", F.col("line_no").alias("record_line"), F.lit(True).alias("in_good")
         )
         lines = self.lines.join(good_starts, ["dump_file", "record_line"], "left")
-        attr_good = self.records.where("good AND form = 'attribute'").select(
-            "dump_file", "line_no", F.lit(True).alias("attr_good")
-        )
-        lines = lines.join(attr_good, ["dump_file", "line_no"], "left")
-        keep = ~F.col("frame") & F.col("in_good").isNull() & F.col("attr_good").isNull()
+        keep = ~F.col("frame") & F.col("in_good").isNull()
         reason = (
             F.when(F.col("form") == "attribute",
                    F.when(F.col("row_start"), F.lit("bad_row")).otherwise(F.lit("stray_line")))
@@ -191,6 +173,9 @@ class ParsedDumps:
         return lines.where(keep).select("dump_file", "line_no", "line", reason.alias("reason"))
 
 
+WHOLE_ROW = r"""^[ \t]*<row(?:\s+[^\s=<>/"']+\s*=\s*(?:"[^"]*"|'[^']*'))*+\s*(?:/>|>\s*</row\s*>)[ \t]*$"""
+"""A line that is one ``row`` element and nothing else."""
+
 FILE_COLUMNS = ["dump_file", "site", "snapshot_date", "form"]
 LINE_COLUMNS = [*FILE_COLUMNS, "line_no", "line", "frame", "row_start", "record_line"]
 
@@ -202,7 +187,7 @@ def _attribute_form(base: DataFrame) -> tuple[DataFrame, DataFrame]:
         *FILE_COLUMNS, "line_no", F.col("norm").alias("text"),
         computed_once(F.from_xml(F.col("norm"), RAW_SCHEMA, XML_OPTIONS)).alias("raw"),
     )
-    records = _classify(records, F.col("text").rlike(r"^[ \t]*<row[ \t/>]"))
+    records = _classify(records, F.col("text").rlike(WHOLE_ROW))
     lines = attr.withColumn("record_line", F.when(F.col("row_start"), F.col("line_no"))).select(*LINE_COLUMNS)
     return records, lines
 
@@ -255,7 +240,9 @@ def _element_form(base: DataFrame, chunk_size: int) -> tuple[DataFrame, DataFram
     records = gathered.select(
         *FILE_COLUMNS, F.col("record_line").alias("line_no"), text.alias("text")
     ).select("*", computed_once(F.from_xml(F.col("text"), RAW_SCHEMA, XML_OPTIONS)).alias("raw"))
-    closed = F.col("text").contains("</user>") | F.col("text").rlike(r"^[ \t]*<user([ \t][^>]*)?/>")
+    # One record and nothing after it: its first closing tag ends the text.
+    trimmed = F.btrim(F.col("text"), F.lit(" \t\r\n"))
+    closed = (F.instr(trimmed, "</user>") == F.length(trimmed) - 6) | trimmed.rlike(r"^<user([ \t][^<>]*)?/>$")
     return _classify(records, closed), lines.select(*LINE_COLUMNS)
 
 
@@ -269,7 +256,7 @@ def parse_dumps(lines: DataFrame, files: DataFrame, chunk_size: int = 1 << 16) -
     forms = manifest_forms(info)
     norm = normalized_line(F.col("line"))
     base = (
-        with_manifest(lines, info, sum(forms.values()))
+        lines.join(info, "dump_file")
         .withColumn("norm", norm)
         .withColumn("trimmed", blank_trimmed(norm))
         .withColumn("frame", is_frame_line(F.col("trimmed")))
@@ -290,10 +277,9 @@ def parse_dumps(lines: DataFrame, files: DataFrame, chunk_size: int = 1 << 16) -
 def file_frames(lines: DataFrame) -> DataFrame:
     """Per dump file: whether its last non-blank line is ``</users>``."""
     trimmed = blank_trimmed(normalized_line(F.col("line")))
-    last = F.max_by(trimmed, F.col("line_no"))
+    last = F.max_by(trimmed == "</users>", F.col("line_no"))
     return (
         lines.where(trimmed != "")
         .groupBy("dump_file")
-        .agg(last.alias("last_line"))
-        .select("dump_file", (F.col("last_line") == "</users>").alias("closed"))
+        .agg(last.alias("closed"))
     )

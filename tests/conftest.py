@@ -37,7 +37,7 @@ def spark(scratch):
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        .config("dumpworks.output.dir", os.path.join(scratch, "output"))
+        .config("spark.dumpworks.output.dir", os.path.join(scratch, "output"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
