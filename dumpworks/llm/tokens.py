@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import zlib
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 END_ID = 1
 """Id appended to every document."""
@@ -19,25 +21,49 @@ _TEXTS = 100
 
 _ENDINGS = ".,;:!?)]}*#$%&\""
 
+_JOINED = 500
+"""Words encoded as one text."""
+
 
 class Encoder:
     """Encodes texts to little-endian unsigned ids of ``dtype`` (2 bytes if the vocabulary allows).
 
     Where a vocabulary drops white space, words are encoded independently, so
     each is encoded once and then looked up; letters and the punctuation after them
-    are separate words to such a vocabulary and are cached apart.
+    are separate words to such a vocabulary and are cached apart. Words of letters are encoded many
+    at a time if the vocabulary marks the last token of every word.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._by_word = self._encoded([" a  b\n", "a b"]) == [b"".join(self._encoded(["a", "b"]))] * 2
+        self._ends = self._word_ends()
         self._new: dict[str, bytes] = {}
         self._old: dict[str, bytes] = {}
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, self.dtype).tobytes() for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word_ends(self) -> np.ndarray | None:
+        """Which ids end a word; None if a word may lack such an id."""
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        if not self._by_word or not suffix or any(x + suffix not in vocabulary for x in ByteLevel.alphabet()):
+            return None
+        ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends[[k for x, k in vocabulary.items() if x.endswith(suffix)]] = True
+        return ends
+
+    def _encoded_words(self, words: list[str]) -> list[bytes]:
+        """The ids of words of letters. A text with more ends than words holds a word that counts as several; its words are encoded one by one."""
+        if self._ends is None:
+            return self._encoded(words)
+        groups, out = [words[k : k + _JOINED] for k in range(0, len(words), _JOINED)], []
+        for group, ids in zip(groups, self._encoded([" ".join(x) for x in groups]), strict=True):
+            cuts = (np.flatnonzero(self._ends[np.frombuffer(ids, self.dtype)]) + 1) * self.dtype.itemsize
+            out += [ids[a:b] for a, b in pairwise([0, *cuts.tolist()])] if len(cuts) == len(group) else self._encoded(group)
+        return out
+
     def _look_up(self, words: set[str]) -> None:
         """Have all ``words`` in the cache's new generation."""
         if len(self._new) > CACHED_WORDS:
@@ -49,8 +75,11 @@ class Encoder:
         cut = {w: c for w in words if (c := w.rstrip(_ENDINGS)) != w and c.isalpha()}
         parts = {x for w, c in cut.items() for x in (c, w[len(c) :])}.difference(self._new)
         self._new.update({w: self._old[w] for w in parts if w in self._old})
-        plain = list((words - cut.keys() | parts).difference(self._new))
-        self._new.update(zip(plain, self._encoded(plain), strict=True))
+        plain = (words - cut.keys() | parts).difference(self._new)
+        letters = [w for w in plain if w.isalpha()]
+        others = list(plain.difference(letters))
+        self._new.update(zip(letters, self._encoded_words(letters), strict=True))
+        self._new.update(zip(others, self._encoded(others), strict=True))
         self._new.update({w: self._new[c] + self._new[w[len(c) :]] for w, c in cut.items()})
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
