@@ -141,7 +141,7 @@ def newest_snapshot_records(parsed: ParsedDumps, files: DataFrame) -> DataFrame:
     """Good records of each site's newest snapshot (all files of the site with
     its largest snapshot_date)."""
     newest = files.groupBy("site").agg(F.max("snapshot_date").alias("snapshot_date"))
-    return parsed.good_records(with_file_info=True).join(F.broadcast(newest), ["site", "snapshot_date"])
+    return parsed.good_records(with_file_info=True).join(newest, ["site", "snapshot_date"])
 
 
 def site_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -157,17 +157,22 @@ def _snapshot_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return parsed.good_records(with_file_info=True), files
 
 
-def snapshot_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current users per (site, Id) after upserting every snapshot, newest
-    values winning regardless of arrival order."""
+def snapshot_upsert_job(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Upsert every snapshot into the users table at ``table`` (a new one by
+    default) and return the current users per (site, Id), newest values
+    winning regardless of arrival order."""
     records, files = _snapshot_records(spark, data_dir)
-    return snapshots.current_users(records, files)
+    return snapshots.upsert_users_table(records, files, table or fresh_dir(spark, "users"))
 
 
-def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Versioned history of each user across the site's snapshots."""
+def user_history(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Bring the history table at ``table`` (a new one by default) up to date
+    with all snapshots and return it: the versions of each user."""
     records, files = _snapshot_records(spark, data_dir)
-    return snapshots.user_history(records, files)
+    target = table or fresh_dir(spark, "user_history")
+    snapshots.refresh_user_history(records, files, target)
+    schema = snapshots.user_history(records, files).schema
+    return spark.read.schema(schema).parquet(target).select(schema.names)
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ def run_site_report_batch(
 ) -> DataFrame:
     """Write the six reports per site (``<report>/site=<site>/``) and return
     (site, report, rows) for every site of ``sites`` (default: the sites
-    present in ``users``) and every report, 0 where a report has no rows.
+    present in ``users``) and every report. A report without rows counts 0 and
+    still gets its file, which holds the header alone.
     The per-site counts (six per site) are the job's summary and are gathered
     on the driver; the reports themselves are not."""
     spark = users.sparkSession
@@ -73,6 +74,9 @@ def run_site_report_batch(
         for name, report in per_site_reports(base, term):
             write_csv(report, f"{out_dir.rstrip('/')}/{name}", partition_by=["site"])
             per_site = {r["site"]: int(r["rows"]) for r in report.groupBy("site").agg(F.count(F.lit(1)).alias("rows")).collect()}
+            for site in set(sites) - set(per_site):
+                folder = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString("site", site)
+                write_csv(spark.createDataFrame([], report.drop("site").schema), f"{out_dir.rstrip('/')}/{name}/{folder}")
             written.extend((site, name, per_site.get(site, 0)) for site in sorted(set(sites) | set(per_site)))
     finally:
         base.unpersist()

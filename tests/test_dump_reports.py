@@ -2,6 +2,7 @@
 recomputed in plain Python from the dump files."""
 
 import datetime as dt
+import glob
 import os
 import re
 from collections import defaultdict
@@ -163,6 +164,10 @@ def test_reputation_growth_and_site_reports(spark, scratch):
         hits = sum(1 for r in rows if r[7] is not None and "readytohelp" in r[7].lower())
         assert counts[site + "/SearchAboutMe.csv"] == hits
     assert len(counts) == 6 * len(newest)
+    for key in counts:
+        site, report = key.rsplit("/", 1)
+        parts = glob.glob(os.path.join(scratch, "sites", report, f"site={site}", "part-*.csv"))
+        assert parts and all(open(p, encoding="utf-8").readline().strip() for p in parts), key
 
 
 def test_report_history_agrees_with_site_reports(spark, scratch):
