@@ -247,9 +247,9 @@ def similar_documents(
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_id"))
     described = stored(docs.mapInArrow(_described(width), "doc_id long, text_id long, n_shingles long, set_id long"), "shingle-sets")
     sets = described.where("set_id is not null").groupBy("set_id").agg(
-        F.min(F.struct("doc_id", "text_id")).alias("doc"), F.first("n_shingles").alias("n_shingles"), F.count("*").alias("copies")
+        F.min(F.struct("doc_id", "text_id")).alias("doc"), F.min("doc_id").alias("name"), F.first("n_shingles").alias("n_shingles"), F.count("*").alias("copies")
     )
-    sets = stored(sets.select("set_id", "doc.*", "n_shingles", "copies"), "distinct-sets")
+    sets = stored(sets.select("set_id", "doc.*", "name", "n_shingles", "copies"), "distinct-sets")
     bands = size_bands(sets, similar)
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -261,16 +261,17 @@ def similar_documents(
     roots = connected_components(linked)
     counts = linked.groupBy(F.col("a").alias("set_id")).agg(F.sum("n_links").alias("n_links"))
 
-    placed = (
-        described.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .join(sets.select("set_id", "copies"), "set_id", "left")
+    # One row for each distinct set; documents, of which many may share a set, are joined once and last.
+    rooted = (
+        sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
         .join(counts, "set_id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"), (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        .select("set_id", "name", F.coalesce("root", "set_id").alias("root"), (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
-    names = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(names, "root", "left").select(
+    names = rooted.groupBy("root").agg(F.min("name").alias("component_id"))
+    groups = stored(rooted.join(names, "root").select("set_id", "component_id", "n_links"), "groups")
+    return described.join(groups, "set_id", "left").select(
         "doc_id",
         "n_shingles",
-        F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
