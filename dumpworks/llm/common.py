@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +19,26 @@ def shared_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables ``stored`` inside the ``with`` block at its end, except those to keep.
+
+    What leaves the block must not depend on them: store it with ``keep``.
+    """
+    path = shared_path(spark, "scratch")
+    before = _scratch.set(path)
+    try:
+        yield
+    finally:
+        _scratch.reset(before)
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def stored(df: DataFrame, purpose: str, keep: bool = False) -> DataFrame:
     """Write ``df`` as a Parquet table in the checkpoint folder and read it back.
 
     Cuts the lineage: work behind the table is not repeated when it is read
@@ -24,6 +46,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = shared_path(spark, purpose)
+    if not keep and (folder := _scratch.get()):
+        path = f"{folder}/{path.rsplit('/', 1)[1]}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dumpworks.llm.common import small, stored
+from dumpworks.llm.common import scratch, small, stored
 from dumpworks.llm.components import connected_components
 from dumpworks.llm.shingles import mix, shingle_set
 
@@ -246,29 +246,30 @@ def similar_documents(
     text = F.col(text_col).cast("string")
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_id"))
     described = stored(docs.mapInArrow(_described(width), "doc_id long, text_id long, n_shingles long, set_id long"), "shingle-sets")
-    sets = described.where("set_id is not null").groupBy("set_id").agg(
-        F.min(F.struct("doc_id", "text_id")).alias("doc"), F.min("doc_id").alias("name"), F.first("n_shingles").alias("n_shingles"), F.count("*").alias("copies")
-    )
-    sets = stored(sets.select("set_id", "doc.*", "name", "n_shingles", "copies"), "distinct-sets")
-    bands = size_bands(sets, similar)
-
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    index = docs.select("text").mapInArrow(_indexed(width, bands, similar), "key long, set_id long").repartition(parts, "key")
-    shared = index.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
-    members = stored(index.join(shared.select("key", "first"), "key").distinct(), "shared-keys")
-
-    linked = _linked(members, sets, docs, width, similar)
-    roots = connected_components(linked)
-    counts = linked.groupBy(F.col("a").alias("set_id")).agg(F.sum("n_links").alias("n_links"))
-
-    # One row for each distinct set; documents, of which many may share a set, are joined once and last.
-    rooted = (
-        sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .join(counts, "set_id", "left")
-        .select("set_id", "name", F.coalesce("root", "set_id").alias("root"), (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    )
-    names = rooted.groupBy("root").agg(F.min("name").alias("component_id"))
-    groups = stored(rooted.join(names, "root").select("set_id", "component_id", "n_links"), "groups")
+    with scratch(docs.sparkSession):
+        sets = described.where("set_id is not null").groupBy("set_id").agg(
+            F.min(F.struct("doc_id", "text_id")).alias("doc"), F.min("doc_id").alias("name"), F.first("n_shingles").alias("n_shingles"), F.count("*").alias("copies")
+        )
+        sets = stored(sets.select("set_id", "doc.*", "name", "n_shingles", "copies"), "distinct-sets")
+        bands = size_bands(sets, similar)
+
+        parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        index = docs.select("text").mapInArrow(_indexed(width, bands, similar), "key long, set_id long").repartition(parts, "key")
+        shared = index.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
+        members = stored(index.join(shared.select("key", "first"), "key").distinct(), "shared-keys")
+
+        linked = _linked(members, sets, docs, width, similar)
+        roots = connected_components(linked)
+        counts = linked.groupBy(F.col("a").alias("set_id")).agg(F.sum("n_links").alias("n_links"))
+
+        # One row for each distinct set; documents, of which many may share a set, are joined once and last.
+        rooted = (
+            sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+            .join(counts, "set_id", "left")
+            .select("set_id", "name", F.coalesce("root", "set_id").alias("root"), (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        )
+        names = rooted.groupBy("root").agg(F.min("name").alias("component_id"))
+        groups = stored(rooted.join(names, "root").select("set_id", "component_id", "n_links"), "groups", keep=True)
     return described.join(groups, "set_id", "left").select(
         "doc_id",
         "n_shingles",

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dumpworks.llm.common import stored
+from dumpworks.llm.common import scratch, stored
 from dumpworks.llm.shingles import substring_hashes
 
 LENGTH = 100
@@ -131,7 +131,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
         rows = rows.withColumn("doc", F.col("doc_id").cast("long"))
     else:  # number the rows; the order must hold for every later reading
         rows = stored(rows.orderBy("doc_id", "text").withColumn("doc", F.monotonically_increasing_id()), "numbered-documents")
-    spans = repeated_spans(rows.select("doc", "text"), length).groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    with scratch(docs.sparkSession):
+        spans = repeated_spans(rows.select("doc", "text"), length).groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+        spans = stored(spans, "repeats", keep=True)
     kind = dict(rows.dtypes)["doc_id"]
-    marked = rows.join(stored(spans, "repeats"), "doc", "left").select("doc_id", "text", "spans")
+    marked = rows.join(spans, "doc", "left").select("doc_id", "text", "spans")
     return marked.mapInArrow(_cut(length), f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
