@@ -56,7 +56,9 @@ def reputation_order(users: DataFrame) -> DataFrame:
 
 def users_by_reputation(users: DataFrame) -> DataFrame:
     """``position``, ``DisplayName``, ``Reputation`` over the whole table."""
-    return with_positions(users.select("DisplayName", "Reputation"), reputation_sort())
+    # The id lets the sort spread users of one name and reputation over several partitions.
+    ranked = with_positions(users.select("DisplayName", "Reputation", "Id"), [*reputation_sort(), F.col("Id")])
+    return ranked.drop("Id")
 
 
 def report_preview(users: DataFrame, n: int = 20) -> DataFrame:

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from dumpworks.functions.plan import computed_once
 from dumpworks.sinks.xml import write_xml
 from dumpworks.sources.books import BOOK_RAW_SCHEMA, BOOK_XML_OPTIONS
+from dumpworks.sources.dumps import WHOLE_ROW
 from dumpworks.sources.tables import NUMERIC_USER_FIELDS, USER_FIELDS
 
 USER_SCHEMA = T.StructType([
@@ -54,8 +55,11 @@ def _typed(df: DataFrame, empty_as_null: bool) -> DataFrame:
     return df.select(*cols)
 
 
-def read_element_users(spark: SparkSession, path: str, empty_as_null: bool = True, mode: str = "PERMISSIVE") -> DataFrame:
-    """Element-form user files (``<users><user>...</user></users>``)."""
+def read_element_users(spark: SparkSession, path: str, empty_as_null: bool = True, mode: str = "DROPMALFORMED") -> DataFrame:
+    """Element-form user files (``<users><user>...</user></users>``).
+
+    Records that are not well-formed are left out; :func:`element_pieces` lists
+    them. Pass ``mode="FAILFAST"`` to stop at the first one instead."""
     reader = (
         spark.read.format("xml").option("rowTag", "user").option("ignoreSurroundingSpaces", "false")
         .option("mode", mode).schema(TEXT_SCHEMA)
@@ -67,7 +71,7 @@ def read_element_users_split(spark: SparkSession, path: str, empty_as_null: bool
     """Element-form user files read as text pieces ending at ``</user>``, so a
     single large file is split across tasks; each piece is cut from its
     ``<user`` opening tag and parsed. Pieces that do not parse are dropped
-    here and can be listed with ``unparsed=True`` of :func:`element_pieces`."""
+    here; :func:`element_pieces` lists them with their text in ``_corrupt_record``."""
     pieces = element_pieces(spark, path)
     parsed = pieces.where(F.col(_CORRUPT).isNull())
     return _typed(parsed, empty_as_null)
@@ -94,13 +98,14 @@ def _attribute_lines(spark: SparkSession, path: str) -> DataFrame:
     opts = {"attributePrefix": "", "ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE",
             "columnNameOfCorruptRecord": _CORRUPT}
     return lines.select("line", F.col("line").rlike(r"^\s*<row[\s/>]").alias("is_row"), computed_once(
-        F.when(F.col("line").rlike(r"^\s*<row[\s/>]"), F.from_xml(F.col("line"), schema, opts))).alias("r"))
+        F.when(F.col("line").rlike(r"^\s*<row[\s/>]"), F.from_xml(F.col("line"), schema, opts))).alias("r")).withColumn(
+        "well_formed", F.col("is_row") & F.col(f"r.{_CORRUPT}").isNull() & F.col("line").rlike(WHOLE_ROW))
 
 
 def read_attribute_users(spark: SparkSession, path: str, empty_as_null: bool = True) -> DataFrame:
     """Attribute-form user files, one ``<row .../>`` per line, without
     rewriting them first. Lines are read as text, so large files split."""
-    rows = _attribute_lines(spark, path).where(F.col("is_row") & F.col("r").isNotNull() & F.col(f"r.{_CORRUPT}").isNull())
+    rows = _attribute_lines(spark, path).where("well_formed")
     return _typed(rows.select("r.*"), empty_as_null)
 
 
@@ -110,8 +115,7 @@ def unexpected_attribute_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = _attribute_lines(spark, path)
     t = F.trim(F.col("line"))
     frame = (t == "") | t.rlike(r"^<\?xml[^>]*\?>$") | t.isin("<users>", "</users>") | t.rlike(r"^<!--.*-->$")
-    bad_row = F.col("is_row") & F.col(f"r.{_CORRUPT}").isNotNull()
-    return lines.where(bad_row | (~F.col("is_row") & ~frame)).select("line")
+    return lines.where(~F.col("well_formed") & ~frame).select("line")
 
 
 def read_books(spark: SparkSession, path: str) -> DataFrame:
@@ -139,7 +143,6 @@ def reshape_attribute_files(spark: SparkSession, src: str, dst: str) -> DataFram
     """Rewrite attribute-form files as element-form documents under ``dst``
     (root ``users``, one ``user`` per row, one child per attribute, values as
     decoded text, empty values kept). Returns the unexpected source lines."""
-    rows = _attribute_lines(spark, src).where(
-        F.col("is_row") & F.col("r").isNotNull() & F.col(f"r.{_CORRUPT}").isNull())
+    rows = _attribute_lines(spark, src).where("well_formed")
     write_xml(rows.select(*[F.col(f"r.{f}").alias(f) for f in USER_FIELDS]), dst)
     return unexpected_attribute_lines(spark, src)

@@ -3,9 +3,9 @@
 import datetime as dt
 import os
 
-
 from dumpworks.functions.dates import with_registration_date
 from dumpworks.operators import reports
+from dumpworks.operators.xml_fields import schema_rows
 from dumpworks.sources import xml_files
 
 # Made-up users; the last row is deliberately cut short.
@@ -93,3 +93,25 @@ def test_books_and_schema_from_files(spark, scratch):
     schema = {r.name: r.type for r in xml_files.xml_schema_rows(spark, folder, "book").collect()}
     assert schema["price"] == "double" and schema["author"] == "array<string>" and schema["_id"] == "string"
     assert schema["series"].startswith("struct<")
+
+
+def test_malformed_records_are_reported_and_not_returned(spark, scratch):
+    # Made-up users; the second of each file is damaged on purpose.
+    elements = "<users>\n<user><Id>1</Id></user>\n<user><Id>2</Id><Age>3</user>\n</users>\n"
+    folder = _write(os.path.join(scratch, "xml_damaged"), "Users.xml", elements)
+    assert [r.Id for r in xml_files.read_element_users(spark, folder).collect()] == [1]
+    assert [r.Id for r in xml_files.read_element_users_split(spark, folder).collect()] == [1]
+    bad = xml_files.element_pieces(spark, folder).where("_corrupt_record is not null").collect()
+    assert len(bad) == 1 and "<Id>2</Id>" in bad[0]["_corrupt_record"]
+    rows = '<users>\n<row Id="1"/>\n<row Id="2"/><row Id="3"/>\n</users>\n'
+    folder = _write(os.path.join(scratch, "xml_two_rows"), "Users.xml", rows)
+    assert [r.Id for r in xml_files.read_attribute_users(spark, folder).collect()] == [1]
+    assert [r.line for r in xml_files.unexpected_attribute_lines(spark, folder).collect()] == ['<row Id="2"/><row Id="3"/>']
+
+
+def test_inferred_types_ignore_cdata_comments_and_line_breaks(spark):
+    # Made-up catalog entry.
+    text = "<book><price>\n 5.95\n</price><note><![CDATA[a <b>bold</b> word]]></note><year><![CDATA[1999]]></year><!-- <gone>1</gone> --><day>2000-01-02<!-- x --></day></book>"
+    entries = spark.createDataFrame([(1, text)], "entry int, text string")
+    found = {r["name"]: r["type"] for r in schema_rows(entries, "book", ["entry"]).collect()}
+    assert found == {"price": "double", "note": "string", "year": "bigint", "day": "date"}
