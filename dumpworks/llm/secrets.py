@@ -2,14 +2,14 @@
 
 Two character Markov models, of random strings and of ordinary identifiers,
 score every long token by the mean log-likelihood ratio of its character
-pairs. The models are counts of labelled samples.
+pairs. The models are learnt from labelled samples.
 """
 
 from __future__ import annotations
 
-import math
 import string
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +24,17 @@ TOKEN = "[A-Za-z0-9+/_=-]{16,}"
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 """Characters of tokens; the models have a count for each pair of them."""
 
-RANDOM_PRIOR, ORDINARY_PRIOR = 20.0, 0.5
-"""Counts added to each character pair: any pair may occur in a random string."""
+WORD = "(?<![A-Za-z0-9+/_=-])[A-Za-z/_-]{12,}(?![A-Za-z0-9+/_=-])"
 
-THRESHOLD = 1.0
+SAMPLED_RANDOM, SAMPLED_ORDINARY = 0.1, 0.9
+"""Share of each model that comes from samples, whatever their number.
+
+Random strings may hold any pair, also if all sampled secrets have one format, such as hexadecimal.
+"""
+
+SEPARATORS = "/_=-"
+
+THRESHOLD = 0.6
 """Mean log-likelihood ratio of a character pair from which a token counts as random."""
 
 
@@ -50,32 +57,41 @@ def pattern_secrets(text: Column) -> Column:
     return F.array_sort(F.concat(spans(ASSIGNED, 0, "assign"), spans(ACCESS, 1, "access"), spans(HEX, 2, "hex")))
 
 
+def _chances(counts: np.ndarray, sampled: float, unseen: np.ndarray) -> np.ndarray:
+    """Chance of each character after each other; characters without samples are followed by any alike."""
+    totals = counts.sum(axis=1, keepdims=True)
+    seen = np.where(totals > 0, counts / np.maximum(totals, 1), 1 / len(ALPHABET))
+    return sampled * seen + (1 - sampled) * unseen
+
+
 def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of all character pairs, from labelled samples (``token``, ``secret``).
 
-    Characters outside ``ALPHABET`` and null or one-character tokens teach
-    nothing. The driver gets one count for each pair and label. Without
-    samples of a label its model is uniform.
+    Only the shares of the pairs count, not the number of samples. Ordinary samples
+    also teach their upper and lower case. Pairs that they lack are rare, but less so
+    if a character is repeated, as in rulers, followed by the next one, as in
+    alphabets, or by a separator. Characters outside ``ALPHABET`` and null or
+    one-character tokens teach nothing. The driver gets one count for each pair and label.
     """
     pairs = samples.where("length(token) > 1 and secret is not null").select(
         "secret", "token", F.explode(F.sequence(F.lit(1), F.length("token") - 1)).alias("at")
     )
-    counts = pairs.groupBy("secret", F.expr("substring(token, at, 2)").alias("pair")).count().collect()
     size = len(ALPHABET)
-    found = {True: [RANDOM_PRIOR] * size * size, False: [ORDINARY_PRIOR] * size * size}
-    for secret, pair, n in counts:
+    found = {True: np.zeros((size, size)), False: np.zeros((size, size))}
+    for secret, pair, n in pairs.groupBy("secret", F.expr("substring(token, at, 2)").alias("pair")).count().collect():
         if all(c in ALPHABET for c in pair):
-            found[secret][ALPHABET.index(pair[0]) * size + ALPHABET.index(pair[1])] += n
-
-    def chances(counts: list[float]) -> list[float]:
-        rows = [sum(counts[k : k + size]) for k in range(0, size * size, size)]
-        return [math.log(n / rows[k // size]) for k, n in enumerate(counts)]
+            for a, b in (pair,) if secret else (pair, pair.upper(), pair.lower()):
+                found[secret][ALPHABET.index(a), ALPHABET.index(b)] += n
 
-    return [a - b for a, b in zip(chances(found[True]), chances(found[False]), strict=True)]
+    alike = np.full((size, size), 1 / size)
+    regular = (np.eye(size) + np.roll(np.eye(size), 1, axis=1)) / 2
+    separated = np.tile([(c in SEPARATORS) / len(SEPARATORS) for c in ALPHABET], (size, 1))
+    ordinary = _chances(found[False], SAMPLED_ORDINARY, 0.4 * alike + 0.2 * regular + 0.4 * separated)
+    return np.log(_chances(found[True], SAMPLED_RANDOM, alike) / ordinary).ravel().tolist()
 
 
 def randomness(token: Column, ratios: list[float]) -> Column:
-    """Mean log-likelihood ratio of the character pairs of ``token``; above 0 it looks random."""
+    """Mean log-likelihood ratio of the character pairs of ``token``; the higher, the more random it looks."""
     table = F.split(F.lit(",".join(f"{x:.4f}" for x in ratios)), ",").cast("array<double>")
 
     def place(k: Column) -> Column:
@@ -90,7 +106,7 @@ def randomness(token: Column, ratios: list[float]) -> Column:
 def labelled_tokens(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Samples from ``docs``: values found by the patterns are secrets, long words without a digit are not."""
     found = F.transform(pattern_secrets(F.col(text_col)), lambda x: F.regexp_replace(x["value"], ASSIGNMENT, ""))
-    words = F.regexp_extract_all(F.col(text_col), F.lit(r"(?<![A-Za-z0-9+/_=-])[A-Za-z_-]{16,}(?![A-Za-z0-9+/_=-])"), F.lit(0))
+    words = F.regexp_extract_all(F.col(text_col), F.lit(WORD), F.lit(0))
     return docs.select(F.explode(F.array(F.struct(F.lit(True).alias("secret"), found.alias("tokens")), F.struct(F.lit(False).alias("secret"), words.alias("tokens")))).alias("s")).select(
         "s.secret", F.explode("s.tokens").alias("token")
     )
