@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 from dumpworks.llm.matches import replace_matches
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,8}\.[A-Za-z]{2,24}"
-PHONE = r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4}(?![0-9])"
+PHONE = r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
 ADDRESS = r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?:\.(?!$|[^0-9])|(?![0-9]|\.[0-9]))){4}"
-DATE = r"(?<![0-9])(?:(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]|[0-3][0-9][./][01][0-9][./](?:19|20)[0-9]{2})(?![0-9])"
+DATE = r"(?<![0-9])(?:(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]|[0-3][0-9][./][01][0-9][./](?:19|20)[0-9]{2}|[01][0-9]/[0-3][0-9]/(?:19|20)[0-9]{2})(?![0-9])"
 CARD = r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])"
-PATTERN = "|".join((EMAIL, PHONE, ADDRESS, DATE, CARD))
+INTERNATIONAL = rf"\+[1-9](?:(?:(?: ?\(|\) ?|[ ./-])(?!{PHONE}|{ADDRESS}|{DATE}|{CARD}))?[0-9]){{6,14}}(?![0-9])"
+"""Phone numbers of 7 to 15 digits after a +, up to the next number that has a format of its own."""
+PATTERN = "|".join((EMAIL, PHONE, INTERNATIONAL, ADDRESS, DATE, CARD))
+
+COUNTRY = "^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+"""Country codes at the start of international phone numbers; they stay."""
 
 LETTERS, BASE_26 = "abcdefghijklmnopqrstuvwxyz", "0123456789abcdefghijklmnop"
 FIRST_DAY, DAYS = "1900-01-01", (17, 4297)
@@ -45,7 +50,7 @@ def _long(value: int) -> Column:
 
 
 def _run(text: Column, base: int, key: str) -> Column:
-    """A pseudonym of the same length for a run of at most 12 letters (base 26) or digits (base 10)."""
+    """A pseudonym of the same length for a run of at most 12 letters (base 26) or 18 digits (base 10)."""
     size = F.length(text)
     low, high = (F.pow(F.lit(base), half).cast("long") for half in (F.floor(size / 2), F.ceil(size / 2)))
     digits = F.translate(F.lower(text), LETTERS, BASE_26) if base == 26 else text
@@ -72,11 +77,8 @@ def pseudonym(value: Column, key: str) -> Column:
     name, host = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     renamed = replace_matches(name, "[A-Za-z]{1,12}|[0-9]{1,12}", lambda x: F.when(x.rlike("[0-9]"), _run(x, 10, key)).otherwise(_run(x, 26, key)))
 
-    national = F.right(digits, F.lit(10)).cast("long") - 2_002_000_000
-    area, line = F.floor(national / 10_000_000).cast("long"), national % 10_000_000
-    called = feistel(area * 8_000_000 + line, _long(800), _long(8_000_000), key, "phone")
-    number = (F.floor(called / 8_000_000) + 200) * 10_000_000 + called % 8_000_000 + 2_000_000
-    phone = _in_layout(value, F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10), number.cast("string")))
+    country = F.when(value.startswith("+"), F.regexp_extract(digits, COUNTRY, 0)).otherwise(F.substring(digits, F.lit(1), F.length(digits) - 10))
+    phone = _in_layout(value, F.concat(country, _run(F.substring(digits, F.length(country) + 1, F.length(digits)), 10, key)))
 
     octets = [F.element_at(F.split(value, r"\."), k) for k in range(1, 5)]
     least = [F.element_at(F.array(*map(_long, (0, 10, 100))), F.length(x)) for x in octets]
@@ -87,10 +89,19 @@ def pseudonym(value: Column, key: str) -> Column:
     back = [F.floor(held[0] / far / sizes[1]), F.floor(held[0] / far) % sizes[1], F.floor(held[0] % far / sizes[3]), held[0] % far % sizes[3]]
     address = F.concat_ws(".", *((x + first).cast("long") for x, first in zip(back, least, strict=True)))
 
+    first_day = F.lit(FIRST_DAY).cast("date")
+
+    def moved(rank: Column) -> Column:
+        return feistel(rank, *map(_long, DAYS), key, "date")
+
+    def late(rank: Column, _: Column) -> Column:
+        return F.when(F.dayofmonth(F.date_add(first_day, rank.cast("int"))) > 12, rank).otherwise(moved(rank))
+
     def dated(layout: str) -> Column:
-        day = F.try_to_timestamp(value, F.lit(layout)).cast("date")
-        rank = F.date_diff(day, F.lit(FIRST_DAY).cast("date")).cast("long")
-        return F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), feistel(rank, *map(_long, DAYS), key, "date").cast("int")), layout)
+        rank = moved(F.date_diff(F.try_to_timestamp(value, F.lit(layout)).cast("date"), first_day).cast("long"))
+        if layout == "MM/dd/yyyy":  # such dates have days over 12, and so must their pseudonyms, to differ from those of day-first dates
+            rank = F.aggregate(F.sequence(F.lit(1), F.lit(60)), rank, late)
+        return F.date_format(F.date_add(first_day, rank.cast("int")), layout)
 
     size = F.length(digits) - 1
     low, high = (F.pow(F.lit(10), half).cast("long") for half in (F.floor(size / 2), F.ceil(size / 2)))
@@ -99,9 +110,9 @@ def pseudonym(value: Column, key: str) -> Column:
 
     return (
         F.when(value.contains("@"), F.concat(renamed, F.lit("@"), host))
-        .when(value.rlike(f"^(?:{DATE})$"), F.when(value.contains("-"), dated("yyyy-MM-dd")).when(value.contains("/"), dated("dd/MM/yyyy")).otherwise(dated("dd.MM.yyyy")))
+        .when(value.rlike(f"^(?:{DATE})$"), F.when(value.contains("-"), dated("yyyy-MM-dd")).when(value.contains("/"), F.coalesce(dated("dd/MM/yyyy"), dated("MM/dd/yyyy"))).otherwise(dated("dd.MM.yyyy")))
         .when(value.rlike(f"^(?:{ADDRESS})$"), address)
-        .when(value.rlike(f"^(?:{PHONE})$"), phone)
+        .when(value.startswith("+") | value.rlike(f"^(?:{PHONE})$"), phone)
         .when(F.call_function("luhn_check", digits), _in_layout(value, checked))
     )
 
@@ -110,6 +121,7 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     """``docs`` with the personal data in ``text_col`` replaced; all other columns and all rows stay.
 
     Numbers that fail their check (Luhn, calendar, octets over 255) are not
-    personal data and stay. Null and empty texts stay as they are.
+    personal data and stay, as do phone numbers that have neither separators nor a
+    leading +. Dates with slashes are read day first if possible, else month first. Null and empty texts stay as they are.
     """
     return docs.withColumn(text_col, replace_matches(F.col(text_col), PATTERN, lambda x: pseudonym(x, key)))
