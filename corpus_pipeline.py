@@ -19,8 +19,12 @@ BROADCAST_ROWS = 1_000_000
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a language (no text or no letter) and fill in missing ones."""
-    found = language.identify_languages(docs, language.train(docs)).where(F.col("lang_pred") != language.UNDETERMINED)
+    """Drop documents without text or letters and fill in missing languages.
+
+    If no document is labelled, no language can be learnt, and all become ``und``.
+    """
+    lettered = (F.col("lang_pred") != language.UNDETERMINED) | F.col("text").rlike(r"\p{L}")
+    found = language.identify_languages(docs, language.train(docs)).where(lettered)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
