@@ -90,14 +90,15 @@ def phrase_matches(index: Index, width: int = WINDOW) -> DataFrame:
     return runs.where(F.col("end") - F.col("start") >= F.least(F.lit(width), F.col("size"))).select("doc", "item", "item_id", "start", "end")
 
 
-def proximity_matches(index: Index, slop: int = 5) -> DataFrame:
-    """Documents that hold an item's two rarest terms at their distance in the item, give or take ``slop`` words.
+def proximity_matches(index: Index, slop: int = 5, rarest: int = 5) -> DataFrame:
+    """Documents that hold two of an item's ``rarest`` terms at their distance in the item, give or take ``slop`` words.
 
     Returns ``doc, item, item_id, start, slip``: where the item would start and by
-    how much the distance differs. Finds edited passages; items of one word have none.
+    how much the distance differs. Finds edited passages, also if some
+    of the rarest terms were replaced; items of one word have none.
     """
     order = Window.partitionBy("item").orderBy("count", "at")
-    ranked = index.items.join(index.terms.where("count > 0").select("term", "count"), "term").withColumn("rank", F.row_number().over(order)).where("rank <= 2")
+    ranked = index.items.join(index.terms.where("count > 0").select("term", "count"), "term").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rarest)
     ranked = stored(ranked.select("item", "item_id", "term", "at", "rank"), "rare-terms")
     hits = index.postings.join(small(ranked, BROADCAST_ROWS), "term").withColumn("start", F.col("pos") - F.col("at"))
     by_start = Window.partitionBy("doc", "item").orderBy("start", "rank")
@@ -105,20 +106,28 @@ def proximity_matches(index: Index, slop: int = 5) -> DataFrame:
     return pairs.where((F.col("other") != F.col("rank")) & (F.col("slip") <= slop)).select("doc", "item", "item_id", "start", "slip")
 
 
-def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id") -> DataFrame:
+def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", near: bool = False) -> DataFrame:
     """How much of each document is made of passages of ``items``.
 
     Returns one row for each row of ``docs``: ``doc_id, n_words, n_hit`` (words inside a
     passage), ``item_ids`` (sorted strings, without repeats) and ``contaminated``. Items without
     words are ignored; an item without an id counts for ``n_hit`` only. Without items nothing is hit.
+    With ``near`` there is also ``near_item_ids``: the items of ``proximity_matches``, which
+    include edited passages and do not count for the other columns.
     """
     index = build_index(docs, items, id_col, text_col, item_col)
     found = stored(phrase_matches(index), "phrases")
     covered = found.select("doc", F.explode(F.sequence("start", F.col("end") - 1)).alias("pos")).distinct().groupBy("doc").agg(F.count("*").alias("n_hit"))
     named = found.groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     n_hit = F.coalesce("n_hit", F.lit(0))
-    return index.ends.join(covered, "doc", "left").join(named, "doc", "left").select(
+    no_ids = F.array().cast("array<string>")
+    rows, more = index.ends.join(covered, "doc", "left").join(named, "doc", "left"), []
+    if near:
+        edited = proximity_matches(index).groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("near_item_ids"))
+        rows, more = rows.join(edited, "doc", "left"), [F.coalesce("near_item_ids", no_ids).alias("near_item_ids")]
+    return rows.select(
         "doc_id", "n_words", n_hit.alias("n_hit"),
-        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
+        F.coalesce("item_ids", no_ids).alias("item_ids"),
         ((n_hit > 0) & (CONTAMINATED * n_hit >= F.col("n_words"))).alias("contaminated"),
+        *more,
     )

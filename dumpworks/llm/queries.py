@@ -50,11 +50,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents that hold passages of benchmark items, and how many of their words these cover."""
-    found = phrases.contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    """Documents that hold passages of benchmark items, how many of their words these cover, and items that they may hold edited."""
+    found = phrases.contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), near=True)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
-        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated",
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated", "near_item_ids",
     )
 
 
