@@ -61,6 +61,6 @@ def small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
-def tokenizer_file(path: str | None = None) -> str:
-    """The vocabulary file to encode with: ``path``, or ``word_bpe_49k.json`` in $TOKENIZER_DIR."""
-    return path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """The vocabulary file to encode with: ``path``, or the one called ``name`` in $TOKENIZER_DIR."""
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], name)

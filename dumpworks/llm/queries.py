@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dumpworks.llm import language, neighbours, ngram_join, packing, phrases, pii, records, repeats, secrets, warc
-from dumpworks.llm.common import shared_path
+from dumpworks.llm import alignment, language, manifest, neighbours, ngram_join, packing, phrases, pii, records, repeats, secrets, simhash, warc
+from dumpworks.llm.common import shared_path, tokenizer_file
 from dumpworks.sources.tables import read_table
 
 
@@ -86,3 +86,31 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without the 100-byte strings that occurred before."""
     return repeats.remove_repeats(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a sentence-piece vocabulary align in every document."""
+    files = tokenizer_file(name="byte_bpe_50k.json"), tokenizer_file(name="piece_bpe_32k.model")
+    found = alignment.align_tokens(read_table(spark, data_dir, "documents"), *files)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def verified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove for every document that the manifest holds it; of every third, check a copy whose text was lower-cased.
+
+    The altered copies show that a manifest detects a changed text: they lead to another root.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    fields = [F.col(c) for c in docs.columns]
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, manifest.record_digest(*fields[:-1], lowered))
+    leaves = docs.select("doc_id", "lang", manifest.record_digest(*fields).alias("leaf"), altered.alias("claim"))
+    siblings = F.array_join(F.transform("path", lambda step: F.concat(step["left"], step["right"])), "")
+    return manifest.prove(leaves, claim_col="claim").select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
+
+
+def documents_by_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose SimHash fingerprints differ in two bits or fewer."""
+    return simhash.similar_documents(read_table(spark, data_dir, "documents"))
