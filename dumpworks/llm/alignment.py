@@ -29,13 +29,14 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from dumpworks.llm.common import stored
 
-BLOCK = 4_000_000
+BLOCK = 6_000_000
 """Characters of the documents that form a block, about; a longer text is a block of its own."""
 
-CACHED = 300_000
-"""Most pieces whose ids a task keeps for later blocks."""
+_TOGETHER = 500
+"""Pieces that are encoded together."""
 
-_CUT = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
+_CUT = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
+_WIDE = re.compile(r"\s ")
 
 
 def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
@@ -74,31 +75,38 @@ class Pair:
             and "ByteLevel(" in str(self._a.pre_tokenizer) and "use_regex=True" in str(self._a.pre_tokenizer)
             and not any(b" " in token.lstrip(b" ") for token in self._b_bytes)
         )
-        self._known: dict[str, tuple[bytes, bytes]] = {}
+        self.sizes = tuple(np.array([len(x) for x in table]) for table in (self._a_bytes, self._b_bytes))
+        self.digits = _decimals(max(len(self._a_bytes), len(self._b_bytes)))
 
     def pieces(self, text: str) -> list[str]:
-        """Parts of a text, each with the space before it, that both tokenizers encode independently."""
-        return _CUT.split(" " + text) if self._cuttable else [" " + text]
-
-    def encode(self, pieces: list[str]) -> tuple[list[bytes], list[bytes]]:
-        """The ids of each piece in A and B as 32-bit integers; none if their bytes are not the piece."""
-        if len(self._known) > CACHED:
-            self._known = {}
-        new = [x for x in pieces if x not in self._known]
-        for k in range(0, len(new), 10_000):
-            part = new[k : k + 10_000]
-            a = [x.ids for x in self._a.encode_batch_fast(part, add_special_tokens=False)]
-            b = self._b.encode([x[1:] for x in part], num_threads=1)
-            for piece, own, other in zip(part, a, b, strict=True):
-                data = piece.encode()
-                same = data == b"".join(map(self._a_bytes.__getitem__, own)) == b"".join(map(self._b_bytes.__getitem__, other))
-                self._known[piece] = (np.array(own, np.int32).tobytes(), np.array(other, np.int32).tobytes()) if same else (b"", b"")
-        return tuple(zip(*map(self._known.__getitem__, pieces), strict=True)) or ((), ())
-
-    @property
-    def sizes(self) -> tuple[np.ndarray, np.ndarray]:
-        """The number of bytes of each id of A and of B."""
-        return tuple(np.array([len(x) for x in table]) for table in (self._a_bytes, self._b_bytes))
+        """Parts of a text that both tokenizers encode independently, each without the one space before it."""
+        if not self._cuttable:
+            return [text]
+        return _CUT.split(text) if text[0] == " " or text[-1] == " " or _WIDE.search(text) else text.split(" ")
+
+    def encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all pieces in A and in B, and how many each piece has there; none if their bytes are not the piece's."""
+        found = [self._encoded(pieces[k : k + _TOGETHER]) for k in range(0, len(pieces), _TOGETHER)]
+        return tuple(np.concatenate([np.zeros(0, np.int64), *columns]) for columns in (zip(*found, strict=True) if found else [()] * 4))
+
+    def _encoded(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Encode pieces as one text. If that text comes back changed, or tokens reach over two pieces, encode its halves."""
+        text = " ".join(pieces)
+        a, b = self._a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids, self._b.encode(text)
+        ends = np.cumsum([len(x.encode()) + 1 for x in pieces])
+        ids, counts = [np.array(a, np.int64), np.array(b, np.int64)], []
+        if (" " + text).encode() == b"".join(map(self._a_bytes.__getitem__, a)) == b"".join(map(self._b_bytes.__getitem__, b)):
+            for own, size in zip(ids, self.sizes, strict=True):
+                reached = np.cumsum(size[own])
+                last = np.searchsorted(reached, ends)
+                if np.array_equal(reached[last], ends):
+                    counts.append(np.diff(last, prepend=-1))
+        if len(counts) == 2:
+            return *ids, *counts
+        if len(pieces) == 1:
+            return (np.zeros(0, np.int64),) * 2 + (np.zeros(1, np.int64),) * 2
+        half = len(pieces) // 2
+        return tuple(map(np.concatenate, zip(self._encoded(pieces[:half]), self._encoded(pieces[half:]), strict=True)))
 
 
 @lru_cache(maxsize=1)
@@ -122,24 +130,23 @@ def last_of_group(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, n
     return reach[: len(a_ends)] - len(a_ends), reach[len(a_ends) :] - len(a_ends)
 
 
-def _decimal(ids: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """The digits of each id and one more character, in rows padded with 0."""
-    width = len(str(int(ids.max(initial=0))))
-    powers = 10 ** np.arange(width)[::-1]
-    digits = (ids[:, None] // powers % 10 + 48).astype(np.uint8)
-    digits[(ids[:, None] < powers) & (powers > 1)] = 0
-    return np.column_stack((digits, after))
+def _decimals(count: int) -> np.ndarray:
+    """The digits of the numbers below ``count``, in rows padded with 0 at the left, and room for one more character."""
+    numbers, powers = np.arange(count)[:, None], 10 ** np.arange(len(str(count)))[::-1]
+    digits = (numbers // powers % 10 + ord("0")) * ((numbers >= powers) | (powers == 1))
+    return np.pad(digits.astype(np.uint8), ((0, 0), (0, 1)))
 
 
-def group_texts(a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The groups' ids as ``a1,a2|b1;`` in one array of characters, and the length of each token's text in its order there."""
-    group, ids = np.concatenate((a_group, b_group)), np.concatenate((a, b))
-    side = np.repeat([0, 1], [len(a), len(b)])
+def group_texts(digits: np.ndarray, group: np.ndarray, side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The groups as characters, ``a1,a2|b1;`` each, and the number of characters of each token in that order.
+
+    ``digits`` holds every token's id in decimal, ``side`` 0 for tokens of A and 1 for those of B.
+    """
     order = np.lexsort((side, group))
-    group, side = group[order], side[order]
-    last = np.append((np.diff(group) != 0) | (np.diff(side) != 0), True)
-    text = _decimal(ids[order], np.where(last, np.where(side == 0, ord("|"), ord(";")), ord(",")).astype(np.uint8))
-    return text[text > 0], (text > 0).sum(axis=1)
+    group, side, text = group[order], side[order], digits[order]
+    last = np.append((np.diff(group) != 0) | (np.diff(side) != 0), True)[: len(group)]
+    text[:, -1] = np.where(last, np.where(side == 0, ord("|"), ord(";")), ord(","))
+    return text[text > 0], np.count_nonzero(text, axis=1)
 
 
 def align_block(texts: list[str | None], pair: Pair) -> dict[str, object]:
@@ -151,16 +158,14 @@ def align_block(texts: list[str | None], pair: Pair) -> dict[str, object]:
     """
     places: dict[str, int] = {}
     cut = [[places.setdefault(x, len(places)) for x in pair.pieces(text)] if text else [] for text in texts]
-    a_raw, b_raw = pair.encode(list(places))
-    a, b = (np.frombuffer(b"".join(raw), np.int32).astype(np.int64) for raw in (a_raw, b_raw))
-    n_a, n_b = (np.array([len(x) // 4 for x in raw], np.int64) for raw in (a_raw, b_raw))
+    a, b, n_a, n_b = pair.encode(list(places))
     a_ends, b_ends = (np.cumsum(size[ids]) for size, ids in zip(pair.sizes, (a, b), strict=True))
 
     # Tokens of all pieces in a row: pieces end where tokens of both end, so no group holds two pieces.
     a_group, b_group = last_of_group(a_ends, b_ends) if len(a) else (a, b)
     home = np.repeat(np.arange(len(places)), n_b)
     n_groups = np.bincount(home[np.unique(b_group)], minlength=len(places))
-    characters, lengths = group_texts(a, b, a_group, b_group)
+    characters, lengths = group_texts(pair.digits[np.concatenate((a, b))], np.concatenate((a_group, b_group)), np.repeat([0, 1], [len(a), len(b)]))
     stops = np.concatenate(([0], np.cumsum(lengths)))[np.concatenate(([0], np.cumsum(n_a + n_b)))]
     characters = characters.tobytes()
     written = [characters[x:y] for x, y in zip(stops[:-1].tolist(), stops[1:].tolist(), strict=True)]
