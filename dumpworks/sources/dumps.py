@@ -9,12 +9,9 @@
 
 Both are parsed by Spark's XML parser (``from_xml``), one record at a time,
 so a bad record never takes its file down with it. Attribute-form records are
-single lines and need no grouping. Element-form lines are first assigned to
-the record whose opening tag precedes them, with a chunked running max (see
-:mod:`dumpworks.operators.sequence`), then each record's lines are gathered
-and joined in line order. Records that open and close inside one chunk are
-gathered where the chunk already is; only records crossing a chunk boundary
-are shuffled again. No step holds a whole file in one task.
+single lines. Element-form documents are first cut at their ``user`` tags, in
+chunks of lines (see :mod:`dumpworks.sources.user_elements`), so no step holds
+a whole file in one task.
 
 The parse keeps three outputs apart:
 
@@ -32,8 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dumpworks.functions.plan import computed_once
-from dumpworks.operators.sequence import running_max_flagged
 from dumpworks.sources.tables import NUMERIC_USER_FIELDS, USER_FIELDS
+from dumpworks.sources.user_elements import cut_documents, whole_records
 
 CORRUPT = "_corrupt_record"
 
@@ -135,9 +132,11 @@ class ParsedDumps:
     ``good``, ``well_formed``, ``reason``, ``raw`` (decoded strings struct)
     and the record ``text``."""
 
+    strays: DataFrame
+    """``dump_file, line_no`` of lines outside records that are no frame lines."""
+
     lines: DataFrame
-    """Every line of every listed file with ``frame`` and, for lines inside an
-    element-form record, ``record_line`` (the record's opening line)."""
+    """Every line of every listed file: ``dump_file, line_no, line, frame``."""
 
     def good_records(self, with_file_info: bool = False) -> DataFrame:
         """Typed good records: ``dump_file``, ``line_no`` and the 14 fields
@@ -158,92 +157,46 @@ class ParsedDumps:
         return self.records.where(~F.col("good")).select("dump_file", "line_no", "reason", "text")
 
     def quarantined_lines(self, kept: str = "good") -> DataFrame:
-        """Lines that are neither frame lines nor part of a ``kept`` record (``good`` or ``well_formed``)."""
-        good_starts = self.records.where(kept).select(
-            "dump_file", F.col("line_no").alias("record_line"), F.lit(True).alias("in_good")
+        """Lines that are neither frame lines nor part of a ``kept`` record (``good`` or ``well_formed``).
+
+        A line that a kept record shares with another one is kept; only a record's first and last line can be shared."""
+        spans = F.when(F.col(kept), F.array("line_no", "end_line")).otherwise(F.sequence("line_no", "end_line"))
+        touched = self.records.select("dump_file", F.explode(spans).alias("line_no"), F.col(kept).alias("kept"))
+        bad = touched.groupBy("dump_file", "line_no").agg(F.bool_or("kept").alias("kept")).where("not kept")
+        found = bad.select("dump_file", "line_no", F.lit("bad_record").alias("reason")).unionByName(
+            self.strays.select("dump_file", "line_no", F.lit("outside_record").alias("reason"))
         )
-        lines = self.lines.join(good_starts, ["dump_file", "record_line"], "left")
-        keep = ~F.col("frame") & F.col("in_good").isNull()
-        reason = (
-            F.when(F.col("form") == "attribute",
-                   F.when(F.col("row_start"), F.lit("bad_row")).otherwise(F.lit("stray_line")))
-            .when(F.col("record_line").isNotNull(), F.lit("bad_record"))
-            .otherwise(F.lit("outside_record"))
+        return (
+            self.lines.where("not frame").join(found, ["dump_file", "line_no"])
+            .groupBy("dump_file", "line_no", "line").agg(F.min("reason").alias("reason"))
         )
-        return lines.where(keep).select("dump_file", "line_no", "line", reason.alias("reason"))
 
 
 WHOLE_ROW = r"""^[ \t]*<row(?:\s+[^\s=<>/"']+\s*=\s*(?:"[^"]*"|'[^']*'))*+\s*(?:/>|>\s*</row\s*>)[ \t]*$"""
 """A line that is one ``row`` element and nothing else."""
 
 FILE_COLUMNS = ["dump_file", "site", "snapshot_date", "form"]
-LINE_COLUMNS = [*FILE_COLUMNS, "line_no", "line", "frame", "row_start", "record_line"]
 
 
 def _attribute_form(base: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Records and lines of attribute-form files: one record per ``<row`` line."""
+    """Records and stray lines of attribute-form files: one record per ``<row`` line."""
     attr = base.where(F.col("form") == "attribute")
-    records = attr.where("row_start").select(
-        *FILE_COLUMNS, "line_no", F.col("norm").alias("text"),
+    row_start = F.col("trimmed").startswith("<row")
+    records = attr.where(row_start).select(
+        *FILE_COLUMNS, "line_no", F.col("line_no").alias("end_line"), F.col("norm").alias("text"),
         computed_once(F.from_xml(F.col("norm"), RAW_SCHEMA, XML_OPTIONS)).alias("raw"),
     )
-    records = _classify(records, F.col("text").rlike(WHOLE_ROW))
-    lines = attr.withColumn("record_line", F.when(F.col("row_start"), F.col("line_no"))).select(*LINE_COLUMNS)
-    return records, lines
-
+    return _classify(records, F.col("text").rlike(WHOLE_ROW)), attr.where(~row_start & ~F.col("frame")).select("dump_file", "line_no")
 
-def _element_form(base: DataFrame, chunk_size: int) -> tuple[DataFrame, DataFrame]:
-    """Records and lines of element-form files: each line is assigned to the
-    record opened by the latest ``<user>`` line, unless a ``</user>`` came in
-    between; each record's lines are gathered in order and parsed.
 
-    The line scan leaves the lines hash-partitioned by (file, chunk). A
-    record whose opening and closing lines fall in one chunk is gathered
-    right there, without another shuffle; only the pieces of records that
-    cross a chunk boundary (or never close) are shuffled by record to be
-    joined up.
-    """
-    elem = base.where(F.col("form") == "element")
-    opens = F.col("trimmed").startswith("<user")
-    is_start = opens & F.col("trimmed").rlike(r"^<user([ \t][^>]*)?/?>")
-    is_end = F.col("norm").contains("</user>") | (opens & F.col("trimmed").rlike(r"^<user([ \t][^>]*)?/>"))
-    scanned = running_max_flagged(
-        elem.withColumn("__is_end", is_end), ["dump_file"], "line_no",
-        [("__start", is_start, True), ("__end_before", is_end, False)],
-        chunk_size, chunk="__chunk", keep_chunk=True,
-    )
-    inside = F.col("__start").isNotNull() & (
-        F.col("__end_before").isNull() | (F.col("__end_before") < F.col("__start"))
-    )
-    lines = scanned.withColumn("record_line", F.when(inside, F.col("__start")))
-    pieces = (
-        lines.where(F.col("record_line").isNotNull())
-        .groupBy(*FILE_COLUMNS, "__chunk", "record_line")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("line_no", "norm"))).alias("parts"),
-            F.bool_or(F.col("line_no") == F.col("record_line")).alias("__opened_here"),
-            F.bool_or("__is_end").alias("__closed_here"),
-        )
-    )
-    # Both tests read aggregate results, so the filters stay above the
-    # aggregate and the two branches below share one shuffle of the lines.
-    whole_here = F.col("__opened_here") & F.col("__closed_here")
-    complete = pieces.where(whole_here).select(*FILE_COLUMNS, "record_line", "parts")
-    joined_up = (
-        pieces.where(~whole_here)
-        .groupBy(*FILE_COLUMNS, "record_line")
-        .agg(F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("__chunk", "parts"))),
-                                   lambda c: c["parts"])).alias("parts"))
+def _element_form(base: DataFrame, info: DataFrame, chunk_size: int) -> tuple[DataFrame, DataFrame]:
+    """Records and stray lines of element-form files."""
+    cut = cut_documents(base.where(F.col("form") == "element"), chunk_size)
+    records = whole_records(cut).join(info, "dump_file").select(
+        *FILE_COLUMNS, "line_no", "end_line", "text", "closed",
+        computed_once(F.when(F.col("closed"), F.from_xml(F.col("text"), RAW_SCHEMA, XML_OPTIONS))).alias("raw"),
     )
-    gathered = complete.unionByName(joined_up)
-    text = F.array_join(F.transform("parts", lambda p: p["norm"]), "\n")
-    records = gathered.select(
-        *FILE_COLUMNS, F.col("record_line").alias("line_no"), text.alias("text")
-    ).select("*", computed_once(F.from_xml(F.col("text"), RAW_SCHEMA, XML_OPTIONS)).alias("raw"))
-    # One record and nothing after it: its first closing tag ends the text.
-    trimmed = F.btrim(F.col("text"), F.lit(" \t\r\n"))
-    closed = (F.instr(trimmed, "</user>") == F.length(trimmed) - 6) | trimmed.rlike(r"^<user([ \t][^<>]*)?/>$")
-    return _classify(records, closed), lines.select(*LINE_COLUMNS)
+    return _classify(records, F.col("closed")).drop("closed"), cut.where("kind = 'stray'").select("dump_file", "line_no")
 
 
 def parse_dumps(lines: DataFrame, files: DataFrame, chunk_size: int = 1 << 16) -> ParsedDumps:
@@ -260,18 +213,16 @@ def parse_dumps(lines: DataFrame, files: DataFrame, chunk_size: int = 1 << 16) -
         .withColumn("norm", norm)
         .withColumn("trimmed", blank_trimmed(norm))
         .withColumn("frame", is_frame_line(F.col("trimmed")))
-        .withColumn("row_start", F.col("trimmed").startswith("<row"))
     )
     parts = []
     if "attribute" in forms or "element" not in forms:
         parts.append(_attribute_form(base))
     if "element" in forms:
-        parts.append(_element_form(base, chunk_size))
-    records, all_lines = parts[0]
-    for more_records, more_lines in parts[1:]:
-        records = records.unionByName(more_records)
-        all_lines = all_lines.unionByName(more_lines)
-    return ParsedDumps(records=records, lines=all_lines)
+        parts.append(_element_form(base, info, chunk_size))
+    records, strays = parts[0]
+    for more_records, more_strays in parts[1:]:
+        records, strays = records.unionByName(more_records), strays.unionByName(more_strays)
+    return ParsedDumps(records=records, strays=strays, lines=base.select("dump_file", "line_no", "line", "frame"))
 
 
 def file_frames(lines: DataFrame) -> DataFrame:

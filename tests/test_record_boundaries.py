@@ -29,17 +29,17 @@ def test_text_after_a_row_is_quarantined(spark):
     assert _numbers(parsed.quarantined_lines("well_formed")) == [3, 4]
 
 
-def test_a_second_user_on_a_line_is_not_lost_silently(spark):
+def test_several_users_on_a_line(spark):
     lines = ["<users>", "<user><Id>1</Id></user>", "<user><Id>2</Id>", "</user><user><Id>3</Id></user>", "<user><Id>4</Id></user>", "</users>"]
     parsed = _parsed(spark, "element", lines)
-    assert sorted(r["Id"] for r in parsed.good_records().collect()) == [1, 4]
-    assert _numbers(parsed.quarantined_lines()) == [3, 4]
+    assert sorted(r["Id"] for r in parsed.good_records().collect()) == [1, 2, 3, 4]
+    assert _numbers(parsed.quarantined_lines()) == []
 
 
 def test_only_whole_book_entries_are_books(spark):
-    entries = ['<book id="a"><title>t</title></book>', '<book id="b"/>junk', '<book id="c"></book><book id="d"></book>', ' <book id="e"/>\n']
+    entries = ['<book id="a"><title>t</title></book>', '<book id="b"/>junk', '<book id="c"></book><book id="d"></book>', ' <book id="e"/>\n', '<book id="f"><title><![CDATA[</book>]]></title></book >', '<book id="g"/> <!-- </book> -->']
     books = parse_books(spark.createDataFrame([("c", k, x) for k, x in enumerate(entries)], "catalog_file string, record_no bigint, xml string"))
-    assert [r["record_no"] for r in books.where("well_formed").orderBy("record_no").collect()] == [0, 3]
+    assert [r["record_no"] for r in books.where("well_formed").orderBy("record_no").collect()] == [0, 3, 4, 5]
 
 
 def test_leading_zeros_in_references(spark):
