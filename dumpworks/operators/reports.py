@@ -29,6 +29,10 @@ REPORT_FILES = [
 ]
 """File names of the six exported reports, in the order the batch runs them."""
 
+ORDERED_FILES = [REPORT_FILES[k] for k in (1, 4, 5)]
+"""Those whose rows have an order."""
+
+
 def reputation_sort():
     """Reputation ascending, NULL first; ties by display name (code point
     order), NULL first."""

@@ -10,16 +10,13 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dumpworks.operators import dump_quality, snapshots
 from dumpworks.operators.xml_fields import schema_rows
 from dumpworks.plans.report_batch import run_report_batch, run_site_report_batch
 from dumpworks.session import fresh_dir
-from dumpworks.sinks.xml import read_xml, write_xml
 from dumpworks.sources import tables
 from dumpworks.sources.dumps import ParsedDumps, parse_dumps
-from dumpworks.sources.tables import USER_FIELDS
 
 
 def _parsed(spark: SparkSession, data_dir: str, form: str | None = None) -> tuple[ParsedDumps, DataFrame, DataFrame]:
@@ -44,49 +41,6 @@ def xml_scan_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.good_records()
 
 
-RESHAPED_SCHEMA = T.StructType(
-    [T.StructField("_source_line", T.LongType())] + [T.StructField(f, T.StringType()) for f in USER_FIELDS]
-)
-
-
-def reshape_attribute_dumps(
-    parsed: ParsedDumps, out_dir: str, max_records_per_file: int | None = None, one_document_per_file: bool = True
-) -> DataFrame:
-    """Rewrite attribute-form records as element-form documents.
-
-    One document per source file under ``out_dir/documents/dump_file=<file>/``
-    (root ``users``, one ``user`` per row, one child per attribute, the source
-    line as the ``source_line`` attribute). Lines that are not well-formed
-    rows go to ``out_dir/rejected_lines`` with file and line number. Returns
-    the records read back from the written documents.
-
-    One document per file means one writer task per file. For very large
-    dumps pass ``one_document_per_file=False``: rows are range-partitioned by
-    (file, line), so a big file is written by several tasks as several
-    complete documents in its folder, in line order (``max_records_per_file``
-    caps each document).
-    """
-    spark = parsed.records.sparkSession
-    raw = parsed.raw_records().withColumnRenamed("line_no", "_source_line")
-    docs = f"{out_dir.rstrip('/')}/documents"
-    if one_document_per_file:
-        ordered = raw.repartition("dump_file").sortWithinPartitions("dump_file", "_source_line")
-    else:
-        ordered = raw.repartitionByRange("dump_file", "_source_line").sortWithinPartitions("dump_file", "_source_line")
-    write_xml(ordered.select("dump_file", *RESHAPED_SCHEMA.fieldNames()), docs,
-              partition_by=["dump_file"], max_records_per_file=max_records_per_file, mode="errorifexists")
-    parsed.quarantined_lines("well_formed").write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/rejected_lines")
-    back = read_xml(spark, docs, RESHAPED_SCHEMA)
-    return back.select("dump_file", F.col("_source_line").alias("line_no"), *USER_FIELDS)
-
-
-def user_dump_reshape_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rewrite every attribute-form dump as an element-form document and
-    return the records read back from the new documents."""
-    parsed, _, _ = _parsed(spark, data_dir, "attribute")
-    return reshape_attribute_dumps(parsed, out_dir or fresh_dir(spark, "reshaped"))
-
-
 def user_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema of the element-form user dumps, inferred over every record:
     field name, Spark type and nullability."""

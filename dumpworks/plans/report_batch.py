@@ -8,14 +8,17 @@ written DataFrames: they are counted by the write itself, with no extra pass.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dumpworks.functions.dates import with_registration_date
 from dumpworks.functions.search import matches_term
 from dumpworks.operators import reports
-from dumpworks.sinks.csv import write_csv
+from dumpworks.sinks.csv import read_csv_records, write_csv, write_single_csv
+from dumpworks.sources.xml_files import read_dump_documents
 
 
 def run_report_batch(users: DataFrame, out_dir: str, term: str = reports.DEFAULT_SEARCH_TERM) -> DataFrame:
@@ -34,6 +37,25 @@ def run_report_batch(users: DataFrame, out_dir: str, term: str = reports.DEFAULT
     return spark.createDataFrame(written, "report string, rows bigint")
 
 
+def deliver_reports(users: DataFrame, out_dir: str, term: str = reports.DEFAULT_SEARCH_TERM) -> DataFrame:
+    """Write the six reports as one named file each, ``out_dir/<report>``, and return the records read back.
+
+    Returned are ``report``, ``position`` (0 for the header; null for rows of reports without an order) and ``fields``.
+    """
+    base = with_registration_date(users).persist(StorageLevel.MEMORY_AND_DISK)
+    back = []
+    try:
+        for name, report in reports.standard_reports(base, term):
+            path = write_single_csv(report, out_dir, name)
+            records = read_csv_records(users.sparkSession, path, len(report.columns))
+            if name not in reports.ORDERED_FILES:
+                records = records.withColumn("position", F.when(F.col("position") == 0, F.col("position")))
+            back.append(records.select(F.lit(name).alias("report"), "position", "fields"))
+    finally:
+        base.unpersist()
+    return reduce(DataFrame.unionByName, back)
+
+
 def per_site_reports(users: DataFrame, term: str = reports.DEFAULT_SEARCH_TERM) -> list[tuple[str, DataFrame]]:
     """The six reports computed separately for every site (``site`` column
     first); sorted reports are sorted by site, then the report's own order."""
@@ -83,6 +105,21 @@ def run_site_report_batch(
     return spark.createDataFrame(written, "site string, report string, rows bigint")
 
 
+def report_xml_files(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Load all user dumps stored as XML files under ``path`` and deliver the six reports over them.
+
+    The reports are written to ``out_dir`` and returned as by :func:`deliver_reports`; malformed and cut-off
+    records are listed with their file in the table ``out_dir/_bad_records``.
+    """
+    parsed = read_dump_documents(spark, path)
+    parsed.records = parsed.records.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed.bad_records().write.mode("overwrite").parquet(f"{out_dir}/_bad_records")
+        return deliver_reports(parsed.good_records().drop("dump_file", "line_no"), out_dir)
+    finally:
+        parsed.records.unpersist()
+
+
 def report_sizes_by_snapshot(users: DataFrame, term: str = reports.DEFAULT_SEARCH_TERM) -> DataFrame:
     """The row counts the six reports would have, per site and snapshot,
     without writing them: records, distinct locations, search matches,

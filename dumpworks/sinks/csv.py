@@ -7,12 +7,15 @@ CR and LF survives. Nested columns are written as JSON text.
 
 from __future__ import annotations
 
-import uuid
+import csv
+import io
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dumpworks.sinks.joined import join_parts, staging_folder
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -56,51 +59,19 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     writer.csv(path)
 
 
-def _fs(spark, path: str):
-    jvm = spark._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
-
-
-def _remove_crc_companion(spark, fs, target) -> None:
-    """On a checksummed file system (the local one) the rename also moved
-    the part file's hidden ``.crc`` companion; remove it so the folder holds
-    only the named file."""
-    checksummed = spark._jvm.java.lang.Class.forName("org.apache.hadoop.fs.ChecksumFileSystem")
-    if checksummed.isInstance(fs):
-        crc = fs.getChecksumFile(target)
-        raw = fs.getRawFileSystem()
-        if raw.exists(crc):
-            raw.delete(crc, False)
-
-
 def write_single_csv(df: DataFrame, folder: str, name: str) -> str:
-    """Write ``df`` as exactly one CSV file ``folder/name``, in ``df``'s order.
+    """Write ``df`` as exactly one CSV file ``folder/name``, in ``df``'s order, replacing an older one.
 
-    The rows go through one task (``coalesce(1)``), so this is meant for
-    reports of moderate size. The file is written into a fresh staging folder
-    inside ``folder`` and renamed into place in one step that replaces an
-    older ``name``; the staging folder (made here) is removed afterwards.
-    Raises if the write does not yield exactly one part file.
+    Every task writes its own rows; the parts are joined in the order of ``df``'s partitions. If the write fails,
+    the folder stays as it was.
     """
-    spark = df.sparkSession
-    staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    fs, staging_path = _fs(spark, staging)
-    try:
-        flat_for_csv(df).coalesce(1).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(staging)
-        parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
-        if len(parts) != 1:
-            raise RuntimeError(f"expected one CSV part file in {staging}, found {len(parts)}")
-        _, target = _fs(spark, f"{folder.rstrip('/')}/{name}")
-        jvm = spark._jvm
-        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration())
-        rename_options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-        rename_options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-        context.rename(parts[0], target, rename_options)
-        _remove_crc_companion(spark, fs, target)
-    finally:
-        fs.delete(staging_path, True)
-    return f"{folder.rstrip('/')}/{name}"
+    target = f"{folder.rstrip('/')}/{name}"
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(df.columns)
+    with staging_folder(df.sparkSession, folder) as staging:
+        flat_for_csv(df).write.options(**CSV_WRITE_OPTIONS | {"header": "false"}).csv(staging)
+        join_parts(df.sparkSession, staging, target, header.getvalue())
+    return target
 
 
 def read_csv(spark, path: str, schema=None) -> DataFrame:
@@ -108,3 +79,10 @@ def read_csv(spark, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
+
+
+def read_csv_records(spark, path: str, columns: int) -> DataFrame:
+    """The records of one CSV file as ``position`` (0 for the header) and ``fields``, their values as text."""
+    schema = T.StructType([T.StructField(f"c{k}", T.StringType()) for k in range(columns)])
+    rows = spark.read.options(**CSV_READ_OPTIONS | {"header": "false"}).schema(schema).csv(path)
+    return rows.select(F.monotonically_increasing_id().alias("position"), F.array(*(F.coalesce(c, F.lit("")) for c in rows.columns)).alias("fields"))

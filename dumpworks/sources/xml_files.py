@@ -2,10 +2,8 @@
 
 * :func:`read_element_users` -- element-form files with Spark's XML reader
   and the declared user schema (parallel across files).
-* :func:`read_element_users_split` -- the same records from one or more large
-  files split into many tasks: the text is cut at every ``</user>`` and each
-  piece parsed on its own. Requires ``user`` elements that are never nested,
-  self-closed or inside comments or CDATA.
+* :func:`read_dump_documents` -- dumps in either form, with large files split into many
+  tasks, and malformed or cut-off records reported with file and line.
 * :func:`read_attribute_users` -- attribute-form files, one self-closing
   ``<row .../>`` per line, read as text lines (splittable) and parsed per line;
   unexpected lines are returned by :func:`unexpected_attribute_lines` rather
@@ -23,14 +21,14 @@ an empty element or attribute reads as NULL (``empty_as_null=True``); pass
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dumpworks.functions.plan import computed_once
 from dumpworks.sinks.xml import write_xml
 from dumpworks.sources.books import BOOK_RAW_SCHEMA, BOOK_XML_OPTIONS
-from dumpworks.sources.dumps import WHOLE_ROW
+from dumpworks.sources.dumps import WHOLE_ROW, ParsedDumps, blank_trimmed, normalized_line, parse_dumps
 from dumpworks.sources.tables import NUMERIC_USER_FIELDS, USER_FIELDS
 
 USER_SCHEMA = T.StructType([
@@ -58,7 +56,7 @@ def _typed(df: DataFrame, empty_as_null: bool) -> DataFrame:
 def read_element_users(spark: SparkSession, path: str, empty_as_null: bool = True, mode: str = "DROPMALFORMED") -> DataFrame:
     """Element-form user files (``<users><user>...</user></users>``).
 
-    Records that are not well-formed are left out; :func:`element_pieces` lists
+    Records that are not well-formed are left out; :func:`read_dump_documents` lists
     them. Pass ``mode="FAILFAST"`` to stop at the first one instead."""
     reader = (
         spark.read.format("xml").option("rowTag", "user").option("ignoreSurroundingSpaces", "false")
@@ -67,29 +65,32 @@ def read_element_users(spark: SparkSession, path: str, empty_as_null: bool = Tru
     return _typed(reader.load(path), empty_as_null)
 
 
-def read_element_users_split(spark: SparkSession, path: str, empty_as_null: bool = True) -> DataFrame:
-    """Element-form user files read as text pieces ending at ``</user>``, so a
-    single large file is split across tasks; each piece is cut from its
-    ``<user`` opening tag and parsed. Pieces that do not parse are dropped
-    here; :func:`element_pieces` lists them with their text in ``_corrupt_record``."""
-    pieces = element_pieces(spark, path)
-    parsed = pieces.where(F.col(_CORRUPT).isNull())
-    return _typed(parsed, empty_as_null)
+def document_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the text files under ``path``: dump_file (its full path), line_no and line.
 
-
-def element_pieces(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``<user>`` piece of the files with the parse result, including
-    ``_corrupt_record`` for pieces that are not well-formed."""
-    schema = T.StructType(TEXT_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
-    raw = spark.read.option("lineSep", "</user>").text(path)
-    opening = r"(?s)(<user[\s/>].*)$"
-    record = F.concat(F.regexp_extract("value", opening, 1), F.lit("</user>"))
-    opts = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-    return (
-        raw.where(F.col("value").rlike(opening))
-        .select(computed_once(F.from_xml(record, schema, opts)).alias("r"))
-        .select("r.*")
+    Large files are read by many tasks. Each numbers its own lines; the lines of the parts before are added to that.
+    """
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(
+        F.col("_metadata.file_path").alias("dump_file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"),
     )
+    parts = raw.groupBy("dump_file", "block").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("dump_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    shift = parts.select("dump_file", "block", (F.coalesce(before, F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return raw.join(shift, ["dump_file", "block"]).select("dump_file", (F.col("row") + F.col("shift")).alias("line_no"), "line")
+
+
+def read_dump_documents(spark: SparkSession, path: str) -> ParsedDumps:
+    """Parse all user dumps stored as XML files under ``path``, in either form.
+
+    A file's form is that of its first record. Malformed and cut-off records are kept apart, with file and line.
+    """
+    lines = document_lines(spark, path)
+    text = blank_trimmed(normalized_line(F.col("line")))
+    form = F.when(text.rlike(r"^<row[\s/>]"), "attribute").when(text.rlike(r"<user([\s/>]|$)"), "element")
+    forms = lines.groupBy("dump_file").agg(F.min_by(form, F.when(form.isNotNull(), F.col("line_no"))).alias("form"))
+    unknown = [F.lit(None).cast("string").alias("site"), F.lit(None).cast("date").alias("snapshot_date")]
+    return parse_dumps(lines, forms.select("dump_file", "form", *unknown, F.timestamp_seconds(F.lit(0)).alias("arrived_at")))
 
 
 def _attribute_lines(spark: SparkSession, path: str) -> DataFrame:

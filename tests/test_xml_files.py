@@ -35,7 +35,8 @@ def test_attribute_and_element_forms_agree(spark, scratch):
     assert bad == ['  <row Id="24" Reputation="5" DisplayName="cut sh']
     dst = os.path.join(scratch, "xml_elem")
     xml_files.reshape_attribute_files(spark, src, dst)
-    for elem in (xml_files.read_element_users(spark, dst), xml_files.read_element_users_split(spark, dst)):
+    documents = xml_files.read_dump_documents(spark, dst).good_records().drop("dump_file", "line_no")
+    for elem in (xml_files.read_element_users(spark, dst), documents):
         assert sorted(map(tuple, elem.collect()), key=repr) == sorted(map(tuple, attr.collect()), key=repr)
     robot = attr.where("Id = -7").first()
     assert robot.AboutMe == '<p>Likes "MAPS", tea\r\nand rain</p>\n'
@@ -100,9 +101,9 @@ def test_malformed_records_are_reported_and_not_returned(spark, scratch):
     elements = "<users>\n<user><Id>1</Id></user>\n<user><Id>2</Id><Age>3</user>\n</users>\n"
     folder = _write(os.path.join(scratch, "xml_damaged"), "Users.xml", elements)
     assert [r.Id for r in xml_files.read_element_users(spark, folder).collect()] == [1]
-    assert [r.Id for r in xml_files.read_element_users_split(spark, folder).collect()] == [1]
-    bad = xml_files.element_pieces(spark, folder).where("_corrupt_record is not null").collect()
-    assert len(bad) == 1 and "<Id>2</Id>" in bad[0]["_corrupt_record"]
+    parsed = xml_files.read_dump_documents(spark, folder)
+    assert [r.Id for r in parsed.good_records().collect()] == [1]
+    assert [(r.line_no, r.dump_file.endswith("/Users.xml")) for r in parsed.bad_records().collect()] == [(3, True)]
     rows = '<users>\n<row Id="1"/>\n<row Id="2"/><row Id="3"/>\n</users>\n'
     folder = _write(os.path.join(scratch, "xml_two_rows"), "Users.xml", rows)
     assert [r.Id for r in xml_files.read_attribute_users(spark, folder).collect()] == [1]
@@ -115,3 +116,20 @@ def test_inferred_types_ignore_cdata_comments_and_line_breaks(spark):
     entries = spark.createDataFrame([(1, text)], "entry int, text string")
     found = {r["name"]: r["type"] for r in schema_rows(entries, "book", ["entry"]).collect()}
     assert found == {"price": "double", "note": "string", "year": "bigint", "day": "date"}
+
+
+def test_lines_of_split_files_are_numbered(spark, scratch):
+    rows = [f"<row Id=\"{k}\"/>" for k in range(5000)]
+    folder = _write(os.path.join(scratch, "xml_split"), "a b.xml", "\n".join(["<users>", *rows, "</users>"]))
+    _write(folder, "é.xml", "<users>\n<user><Id>1</Id></user>\n<user>")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    try:
+        lines = xml_files.document_lines(spark, folder)
+        assert lines.rdd.getNumPartitions() > 1
+        found = {(r.dump_file.rsplit("/", 1)[1], r.line_no): r.line for r in lines.collect()}
+        assert len(found) == 5005 and all(found["a%20b.xml", k + 2] == row for k, row in enumerate(rows))
+        parsed = xml_files.read_dump_documents(spark, folder)
+        assert (parsed.good_records().count(), parsed.bad_records().count()) == (5001, 1)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
