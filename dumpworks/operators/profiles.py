@@ -177,6 +177,37 @@ def account_links(users: DataFrame) -> DataFrame:
     )
 
 
+def shared_accounts_by_site_pair(users: DataFrame) -> DataFrame:
+    """For each pair of sites, the accounts with profiles on both, and their share of the accounts on either.
+
+    Accounts on the same sites are counted together first, so pairs are formed once for each
+    combination of sites and not for each account.
+    """
+    combinations = (
+        users.where("AccountId is not null").groupBy("AccountId").agg(F.array_sort(F.collect_set("site")).alias("sites"))
+        .groupBy("sites").agg(_count().alias("n"))
+    )
+    members = combinations.select(F.explode("sites").alias("site"), "n").groupBy("site").agg(F.sum("n").alias("members"))
+    later = F.transform("sites", lambda a: F.transform(F.filter("sites", lambda b: b > a), lambda b: F.struct(a.alias("site_a"), b.alias("site_b"))))
+    shared = combinations.select(F.explode(F.flatten(later)).alias("pair"), "n").groupBy("pair.site_a", "pair.site_b").agg(F.sum("n").alias("shared"))
+    return (
+        shared.join(members.select(F.col("site").alias("site_a"), F.col("members").alias("members_a")), "site_a")
+        .join(members.select(F.col("site").alias("site_b"), F.col("members").alias("members_b")), "site_b")
+        .select("site_a", "site_b", "members_a", "members_b", "shared", (F.col("shared") / (F.col("members_a") + F.col("members_b") - F.col("shared"))).alias("overlap"))
+    )
+
+
+def member_flow_between_sites(users: DataFrame) -> DataFrame:
+    """How many accounts joined one site directly after another, and the median of the days between.
+
+    ``from_site`` is null where a site was an account's first. An account joins a site on its earliest registration date there.
+    """
+    joined = _with_cd(users).where("AccountId is not null and CD is not null").groupBy("AccountId", "site").agg(F.min("CD").alias("joined"))
+    order = Window.partitionBy("AccountId").orderBy("joined", "site")
+    steps = joined.select(F.lag("site").over(order).alias("from_site"), F.col("site").alias("to_site"), F.datediff("joined", F.lag("joined").over(order)).alias("days"))
+    return steps.groupBy("from_site", "to_site").agg(_count().alias("accounts"), F.percentile("days", 0.5).alias("median_days"))
+
+
 def users_by_website_host(users: DataFrame) -> DataFrame:
     return users.groupBy(website_host("WebsiteUrl").alias("host")).agg(_count().alias("Count"))
 

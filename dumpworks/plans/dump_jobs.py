@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dumpworks.operators import dump_quality, snapshots
-from dumpworks.operators.xml_fields import schema_rows
+from dumpworks.operators.xml_schema import schema_rows
 from dumpworks.plans.report_batch import run_report_batch, run_site_report_batch
 from dumpworks.session import fresh_dir
 from dumpworks.sources import tables
@@ -45,7 +45,7 @@ def user_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema of the element-form user dumps, inferred over every record:
     field name, Spark type and nullability."""
     parsed, _, _ = _parsed(spark, data_dir, "element")
-    return schema_rows(parsed.records.where("well_formed"), "user", ["dump_file", "line_no"])
+    return schema_rows(parsed.records.where("well_formed"))
 
 
 def dump_field_presence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +98,18 @@ def newest_snapshot_records(parsed: ParsedDumps, files: DataFrame) -> DataFrame:
     return parsed.good_records(with_file_info=True).join(newest, ["site", "snapshot_date"])
 
 
+def loaded_users_from_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user table of each site's newest snapshot, in the layout of ``user_profiles``."""
+    parsed, _, files = _parsed(spark, data_dir)
+    return newest_snapshot_records(parsed, files).select(*tables.USER_COLUMNS)
+
+
+def dump_users_by_location_folded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per snapshot and folded location, with the spellings found."""
+    parsed, _, _ = _parsed(spark, data_dir)
+    return snapshots.locations_by_snapshot(parsed.good_records(with_file_info=True))
+
+
 def site_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The six reports per site over the site's newest snapshot."""
     parsed, _, files = _parsed(spark, data_dir)
@@ -135,6 +147,12 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.snapshot_changes(records, files)
 
 
+def snapshot_gap_fill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete user tables per snapshot: users missing between two snapshots that hold them are restored."""
+    records, files = _snapshot_records(spark, data_dir)
+    return snapshots.filled_snapshots(records, files)
+
+
 def reputation_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reputation growth of each user between first and last snapshot holding it."""
     records, _ = _snapshot_records(spark, data_dir)

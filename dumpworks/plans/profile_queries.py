@@ -370,6 +370,30 @@ def age_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.age_distribution(_users(spark, data_dir))
 
 
+SHARED_ACCOUNTS_BY_SITE_PAIR_SQL = """
+WITH m AS (SELECT DISTINCT site, AccountId FROM user_profiles WHERE AccountId IS NOT NULL),
+n AS (SELECT site, COUNT(*) AS members FROM m GROUP BY site),
+s AS (SELECT a.site AS site_a, b.site AS site_b, COUNT(*) AS shared FROM m a JOIN m b USING (AccountId) WHERE a.site < b.site GROUP BY ALL)
+SELECT site_a, site_b, a.members, b.members, shared, shared / (a.members + b.members - shared)
+FROM s JOIN n a ON a.site = site_a JOIN n b ON b.site = site_b"""
+
+
+def shared_accounts_by_site_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network accounts that two sites have in common, for each pair of sites."""
+    return profiles.shared_accounts_by_site_pair(_users(spark, data_dir))
+
+
+MEMBER_FLOW_BETWEEN_SITES_SQL = f"""
+WITH j AS (SELECT AccountId, site, min({CD_SQL}) AS joined FROM user_profiles WHERE AccountId IS NOT NULL AND {CD_SQL} IS NOT NULL GROUP BY ALL),
+s AS (SELECT lag(site) OVER w AS from_site, site AS to_site, joined - lag(joined) OVER w AS days FROM j WINDOW w AS (PARTITION BY AccountId ORDER BY joined, site))
+SELECT from_site, to_site, COUNT(*) AS accounts, median(days) AS median_days FROM s GROUP BY ALL"""
+
+
+def member_flow_between_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sites members join first, and which one they join next."""
+    return profiles.member_flow_between_sites(_users(spark, data_dir))
+
+
 # --- estimates -----------------------------------------------------------------
 
 def approx_distinct_counts_by_site(spark: SparkSession, data_dir: str) -> DataFrame:

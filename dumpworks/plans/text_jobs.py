@@ -21,6 +21,11 @@ def about_me_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_reports.word_counts(user_profiles(spark, data_dir))
 
 
+def ranked_profile_search(spark: SparkSession, data_dir: str, query: str = "python spark") -> DataFrame:
+    """Profiles that hold any word of the query, by relevance."""
+    return text_reports.ranked_search(user_profiles(spark, data_dir), query)
+
+
 def near_duplicate_about_me(spark: SparkSession, data_dir: str, min_similarity: float = 0.8) -> DataFrame:
     """Pairs of current profiles whose AboutMe word sets are nearly the same."""
     current = profiles.latest_about_me(user_profiles(spark, data_dir))

@@ -11,7 +11,7 @@ CASES = [
     "reputation_histogram", "profile_completeness_by_site", "registration_cohort_retention",
     "cumulative_registrations_by_site", "users_by_day", "account_links", "users_by_website_host",
     "search_about_me_terms", "repeated_user_ids", "latest_user_versions", "vote_totals_by_year",
-    "age_distribution",
+    "age_distribution", "shared_accounts_by_site_pair", "member_flow_between_sites",
 ]
 
 

@@ -5,7 +5,7 @@ import os
 
 from dumpworks.functions.dates import with_registration_date
 from dumpworks.operators import reports
-from dumpworks.operators.xml_fields import schema_rows
+from dumpworks.operators.xml_schema import schema_rows
 from dumpworks.sources import xml_files
 
 # Made-up users; the last row is deliberately cut short.
@@ -114,7 +114,7 @@ def test_inferred_types_ignore_cdata_comments_and_line_breaks(spark):
     # Made-up catalog entry.
     text = "<book><price>\n 5.95\n</price><note><![CDATA[a <b>bold</b> word]]></note><year><![CDATA[1999]]></year><!-- <gone>1</gone> --><day>2000-01-02<!-- x --></day></book>"
     entries = spark.createDataFrame([(1, text)], "entry int, text string")
-    found = {r["name"]: r["type"] for r in schema_rows(entries, "book", ["entry"]).collect()}
+    found = {r["name"]: r["type"] for r in schema_rows(entries).collect()}
     assert found == {"price": "double", "note": "string", "year": "bigint", "day": "date"}
 
 
@@ -133,3 +133,15 @@ def test_lines_of_split_files_are_numbered(spark, scratch):
         assert (parsed.good_records().count(), parsed.bad_records().count()) == (5001, 1)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_schema_of_any_depth(spark):
+    # Made-up entries.
+    texts = [
+        '<book id="1"><a><b><c at="x">1</c><c>2.5</c></b><b><d>2000-01-02</d></b></a><e/></book>',
+        '<book><a lang="de"><b><d/></b></a><a><b/></a><f>7<g/></f></book>', "<book><broken></book>", "<book/>",
+    ]
+    found = schema_rows(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r["name"]: r["type"] for r in found} == {
+        "_id": "bigint", "a": "array<struct<_lang:string,b:array<struct<c:array<double>,d:date>>>>", "e": "string", "f": "struct<g:string>",
+    }
