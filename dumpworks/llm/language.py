@@ -41,7 +41,7 @@ SCRIPT_RANGES = {
 
 _SCRIPTS = len(SCRIPT_RANGES) + 1
 _GRAMS = 1 << 16
-_CHARS = 3_000_000
+_CHARS = 1_000_000
 """Characters scored at once, unless one text is longer."""
 
 _tables: list[np.ndarray] = []
@@ -50,13 +50,12 @@ _tables: list[np.ndarray] = []
 def _character_tables() -> list[np.ndarray]:
     """For every code point: whether it is a letter, its lower case and its script."""
     if not _tables:
-        chars = [chr(c) for c in range(0x110000)]
         script = np.zeros(0x110000, np.uint8)
         for k, ranges in enumerate(SCRIPT_RANGES.values(), 1):
             for first, last in ranges:
                 script[first : last + 1] = k
-        lower = np.array([ord(x) if len(x := c.lower()) == 1 else ord(c) for c in chars], np.uint32)
-        _tables.extend((np.array([c.isalpha() for c in chars]), lower, script))
+        lower = np.fromiter((ord(x) if len(x := c.lower()) == 1 else ord(c) for c in map(chr, range(0x110000))), np.uint32, 0x110000)
+        _tables.extend((np.fromiter(map(str.isalpha, map(chr, range(0x110000))), bool, 0x110000), lower, script))
     return _tables
 
 

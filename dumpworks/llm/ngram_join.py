@@ -131,14 +131,18 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum(dtype=np.uint64)], np.uint64)).view(np.int64)[0])
 
 
+def _parts(batches):
+    """The batches in parts of few rows, so that what is made of a part stays small."""
+    for batch in batches:
+        yield from (batch.slice(k, 500) for k in range(0, batch.num_rows, 500))
+
+
 def _described(width: int):
     def run(batches):
-        for batch in batches:
-            sets = [shingle_set(text, width) for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_id(s) if len(s) else None for s in sets], pa.int64())],
-                ["doc_id", "text_id", "n_shingles", "set_id"],
-            )
+        for batch in _parts(batches):
+            sets = [(len(s), set_id(s) if len(s) else None) for s in (shingle_set(text.as_py(), width) for text in batch.column(1))]
+            sizes, names = zip(*sets, strict=True)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(names, pa.int64())], ["doc_id", "text_id", "n_shingles", "set_id"])
 
     return run
 
@@ -148,10 +152,10 @@ def _indexed(width: int, bands: list[Band], similar: tuple[int, int]):
     home = np.repeat(np.arange(len(bands)), [b.high - b.low + 1 for b in bands])
 
     def run(batches):
-        for batch in batches:
+        for batch in _parts(batches):
             keys, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for text in batch.column(0).to_pylist():
-                shingles = shingle_set(text, width)
+            for text in batch.column(0):
+                shingles = shingle_set(text.as_py(), width)
                 if n := len(shingles):
                     own = [segment_keys(shingles, b) for b in bands[home[-(-num * n // den) - 1] : home[n - 1] + 1] if b.high * den // num > b.low]
                     keys += own

@@ -8,7 +8,10 @@ wherever it occurs, different values get different ones, and text lengths stay.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import logging
+from secrets import token_hex
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dumpworks.llm.matches import replace_matches
@@ -117,6 +120,14 @@ def pseudonym(value: Column, key: str) -> Column:
     )
 
 
+def session_key(spark: SparkSession) -> str:
+    """The secret key ``spark.dumpworks.pii.key``. If unset, a random one, under which pseudonyms are equal within one run only."""
+    key = spark.conf.get("spark.dumpworks.pii.key", None)
+    if not key:
+        logging.getLogger(__name__).warning("spark.dumpworks.pii.key is not set: pseudonyms of this run will not match those of others")
+    return key or token_hex(32)
+
+
 def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with the personal data in ``text_col`` replaced; all other columns and all rows stay.
 

@@ -27,9 +27,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, with the personal data in their texts replaced by keyed pseudonyms.
 
-    The key is ``spark.dumpworks.pii.key``; set a secret one in production.
+    Set a secret key as ``spark.dumpworks.pii.key`` to get the same pseudonyms in every run.
     """
-    return pii.pseudonymize(read_table(spark, data_dir, "documents"), spark.conf.get("spark.dumpworks.pii.key", "dumpworks"))
+    return pii.pseudonymize(read_table(spark, data_dir, "documents"), pii.session_key(spark))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

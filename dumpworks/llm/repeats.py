@@ -25,6 +25,9 @@ LENGTH = 100
 GRAM = 40
 """Bytes of the k-gram that represents a string."""
 
+BROADCAST_SPANS = 4_000_000
+"""Most ranges of positions that are sent to every task; more are joined with the texts by a shuffle."""
+
 _POSITION = np.uint64((1 << 28) - 1)
 
 
@@ -45,6 +48,12 @@ def representatives(codes: np.ndarray, length: int, gram: int) -> np.ndarray:
     return (np.minimum(back[:count], ahead[width - 1 : width - 1 + count]) & _POSITION).astype(np.int64)
 
 
+def _with_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """Join ``docs`` with their ``spans`` (doc, spans), without moving the texts if the spans are few. ``spans`` is stored."""
+    total = spans.agg(F.sum(F.size("spans"))).first()[0] or 0
+    return docs.join(F.broadcast(spans) if total <= BROADCAST_SPANS else spans, "doc", how)
+
+
 def _blocks(length: int, gram: int):
     def run(batches):
         for batch in batches:
@@ -94,7 +103,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
 
     first = shared.where("kinds > 1").groupBy("gram", "block").agg(F.min(F.struct("doc", "first", "last")).alias("at")).select("at.*")
     spans = stored(first.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("spans")), "open-blocks")
-    strings = docs.join(spans, "doc").select("doc", "text", "spans").mapInArrow(_strings(length), "string long, doc long, first long")
+    strings = _with_spans(docs, spans, "inner").select("doc", "text", "spans").mapInArrow(_strings(length), "string long, doc long, first long")
     return _later(shared, "block", "last").unionByName(_later(strings.repartition(parts, "string"), "string", "first + 1"))
 
 
@@ -135,5 +144,5 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
         spans = repeated_spans(rows.select("doc", "text"), length).groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
         spans = stored(spans, "repeats", keep=True)
     kind = dict(rows.dtypes)["doc_id"]
-    marked = rows.join(spans, "doc", "left").select("doc_id", "text", "spans")
+    marked = _with_spans(rows, spans, "left").select("doc_id", "text", "spans")
     return marked.mapInArrow(_cut(length), f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

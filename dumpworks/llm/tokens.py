@@ -16,7 +16,7 @@ END_ID = 1
 CACHED_WORDS = 200_000
 """Most words held in each of the cache's two generations."""
 
-_TEXTS = 100
+_TEXTS = 1000
 """Texts whose words are looked up together."""
 
 _ENDINGS = ".,;:!?)]}*#$%&\""
@@ -29,8 +29,8 @@ class Encoder:
     """Encodes texts to little-endian unsigned ids of ``dtype`` (2 bytes if the vocabulary allows).
 
     Where a vocabulary drops white space, words are encoded independently, so
-    each is encoded once and then looked up; letters and the punctuation after them
-    are separate words to such a vocabulary and are cached apart. Words of letters are encoded many
+    each is encoded once and then looked up. Letters and the punctuation after them are
+    cached apart if they are separate words to the vocabulary. Words of letters are encoded many
     at a time if the vocabulary marks the last token of every word.
     """
 
@@ -38,6 +38,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._by_word = self._encoded([" a  b\n", "a b"]) == [b"".join(self._encoded(["a", "b"]))] * 2
+        splits = self._tokenizer.pre_tokenizer
+        self._apart = splits is not None and all(splits.pre_tokenize_str("ab" + x)[0][1] == (0, 2) for x in [*_ENDINGS, _ENDINGS])
         self._ends = self._word_ends()
         self._new: dict[str, bytes] = {}
         self._old: dict[str, bytes] = {}
@@ -72,7 +74,7 @@ class Encoder:
         known = {w: self._old[w] for w in words if w in self._old}
         self._new.update(known)
         words = words.difference(known)
-        cut = {w: c for w in words if (c := w.rstrip(_ENDINGS)) != w and c.isalpha()}
+        cut = {w: c for w in words if (c := w.rstrip(_ENDINGS)) != w and c.isalpha()} if self._apart else {}
         parts = {x for w, c in cut.items() for x in (c, w[len(c) :])}.difference(self._new)
         self._new.update({w: self._old[w] for w in parts if w in self._old})
         plain = (words - cut.keys() | parts).difference(self._new)
