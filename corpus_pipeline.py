@@ -7,11 +7,11 @@ reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dumpworks.llm import language, ngram_join, packing, phrases, pii
-from dumpworks.llm.common import small, stored
+from dumpworks.llm.common import scratch, small, stored
 from dumpworks.sources.tables import read_table
 
 BROADCAST_ROWS = 1_000_000
@@ -24,8 +24,16 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     If no document is labelled, no language can be learnt, and all become ``und``.
     """
     lettered = (F.col("lang_pred") != language.UNDETERMINED) | F.col("text").rlike(r"\p{L}")
-    found = language.identify_languages(docs, language.train(docs)).where(lettered)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    aside = {c: f"document {c}" for c in docs.columns if c in ("lang_pred", "score", "spans")}  # names that the operator uses
+    found = language.identify_languages(docs.withColumnsRenamed(aside), language.train(docs)).where(lettered)
+    found = found.withColumn("lang", F.coalesce("lang", "lang_pred")).drop("lang_pred", "score", "spans")
+    return found.withColumnsRenamed({new: old for old, new in aside.items()}).select([f"`{c}`" for c in docs.columns])
+
+
+def _without(docs: DataFrame, key: Column, rejected: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``key`` is in ``rejected`` (doc_id)."""
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"), key.alias("key"))
+    return rows.join(small(rejected, BROADCAST_ROWS), F.col("key") == F.col("doc_id"), "left_anti").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,21 +43,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     if rows != ids:  # ids are missing or repeated
         docs, key = docs.dropDuplicates(["doc_id", "text"]), F.xxhash64("doc_id", "text")
     groups = ngram_join.similar_documents(docs.select(key.alias("doc_id"), "text"))
-    copies = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy")), "copies")
-    return docs.join(small(copies, BROADCAST_ROWS), key == F.col("copy"), "left_anti")
+    copies = stored(groups.where("doc_id <> component_id").select("doc_id"), "copies")
+    return _without(docs, key, copies)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is made of benchmark passages."""
     key = F.xxhash64("doc_id", "text")
     found = phrases.contamination(docs.select(key.alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
-    rejected = stored(found.where("contaminated").select(F.col("doc_id").alias("rejected")), "contaminated")
-    return docs.join(small(rejected, BROADCAST_ROWS), key == F.col("rejected"), "left_anti")
+    return _without(docs, key, stored(found.where("contaminated").select("doc_id"), "contaminated"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms under the key ``spark.dumpworks.pii.key``."""
-    return pii.pseudonymize(docs, spark.conf.get("spark.dumpworks.pii.key", "dumpworks"))
+    return pii.pseudonymize(docs, pii.session_key(spark))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -67,8 +74,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``data_dir``."""
+    """Apply all stages to the documents of ``data_dir``. Only the last stage's table is kept."""
     docs = read_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+    with scratch(spark):
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"), keep=stage is STAGES[-1][1])
     return docs
