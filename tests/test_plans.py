@@ -43,7 +43,7 @@ def test_positions_sort_by_range_not_in_one_partition(spark):
     assert "LogicalRDD" in lineage  # the sorted rows come from the checkpoint
 
 
-def test_element_records_never_window_a_whole_file(spark):
+def test_element_records_are_cut_in_chunks_of_lines(spark):
     d = os.path.join(data_root(), "sf0.01")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
@@ -51,9 +51,9 @@ def test_element_records_never_window_a_whole_file(spark):
         plan = plan_of(parsed.good_records())
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    windows = [line for line in plan.split("\n") if "Window [" in line]
-    assert windows
-    assert all("__chunk" in line for line in windows if "line_no" in line)
+    groups = [line for line in plan.split("\n") if "FlatMapGroupsInArrow" in line and "norm#" in line]
+    assert groups and all("FlatMapGroupsInArrow [dump_file#" in line and ", chunk#" in line.split("]")[0] for line in groups)
+    assert not any("line_no" in line for line in plan.split("\n") if "Window [" in line)
     parse_lines = [line for line in plan.split("\n") if "from_xml" in line]
     assert parse_lines and all("Generate" in line and line.count("from_xml") == 1 for line in parse_lines)
 
