@@ -113,7 +113,7 @@ def dump_users_by_location_folded(spark: SparkSession, data_dir: str) -> DataFra
 def site_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The six reports per site over the site's newest snapshot."""
     parsed, _, files = _parsed(spark, data_dir)
-    users = newest_snapshot_records(parsed, files)
+    users = newest_snapshot_records(parsed, files).drop("snapshot_date", "dump_file", "line_no")
     sites = [r["site"] for r in files.select("site").distinct().collect()]
     return run_site_report_batch(users, out_dir or fresh_dir(spark, "site_reports"), sites=sites)
 
