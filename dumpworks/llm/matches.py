@@ -8,6 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+BLOCK = 256
+"""Matches that are put together at a time."""
+
+
 def _zipped(text: Column, pattern: str) -> Column:
     """The text between matches, each with the match after it (null after the last)."""
     between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -28,13 +32,24 @@ def match_spans(text: Column, pattern: str) -> Column:
 
     Null or a text without a match gives an empty array; ``pattern`` must not match the empty string.
     """
+    # Adding to an array copies it, so spans are gathered in blocks and the blocks are joined once.
     empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    no_blocks = F.array().cast("array<array<struct<start:int,end:int,value:string>>>")
 
-    def step(state: Column, x: Column) -> Column:
+    def add(state: Column, x: Column) -> Column:
         start = state["at"] + F.length(x["between"])
         end = start + F.coalesce(F.length(x["found"]), F.lit(0))
         span = F.struct(start.alias("start"), end.alias("end"), x["found"].alias("value"))
         return F.struct(end.alias("at"), F.when(x["found"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], F.array(span))).alias("spans"))
 
-    found = F.aggregate(_zipped(text, pattern), F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda s: s["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(empty)
+    def add_block(state: Column, block: Column) -> Column:
+        at = state["at"]
+        moved = F.transform(block["spans"], lambda x: F.struct((x["start"] + at).alias("start"), (x["end"] + at).alias("end"), x["value"].alias("value")))
+        return F.struct((at + block["at"]).alias("at"), F.concat(state["blocks"], F.array(moved)).alias("blocks"))
+
+    def spans(parts: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(parts), F.lit(BLOCK))
+        blocks = F.transform(starts, lambda k: F.aggregate(F.slice(parts, k, F.lit(BLOCK)), F.struct(F.lit(0).alias("at"), empty.alias("spans")), add))
+        return F.flatten(F.aggregate(blocks, F.struct(F.lit(0).alias("at"), no_blocks.alias("blocks")), add_block, lambda s: s["blocks"]))
+
+    return F.when(text.rlike(pattern), F.transform(F.array(_zipped(text, pattern)), spans)[0]).otherwise(empty)

@@ -13,13 +13,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dumpworks.llm.matches import match_spans
+from dumpworks.llm.matches import match_spans, replace_matches
 
 ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]+"""
 ASSIGNMENT = r"""^(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 ACCESS = "AKIA[A-Z0-9]{14,}"
 HEX = "[0-9a-f]{16,}"
-TOKEN = "[A-Za-z0-9+/_=-]{16,}"
+TOKEN = r"(?<![A-Za-z0-9+/_=\x00-])[A-Za-z0-9+/_=-]{16,}+(?!\x00)"
+"""A whole run of token characters that no blanked text, written as NUL characters, touches."""
 
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 """Characters of tokens; the models have a count for each pair of them."""
@@ -38,6 +39,11 @@ THRESHOLD = 0.6
 """Mean log-likelihood ratio of a character pair from which a token counts as random."""
 
 
+def _assigned_length(match: Column) -> Column:
+    """Length of the value in a match of ``ASSIGNED``."""
+    return F.length(F.regexp_replace(match, ASSIGNMENT, ""))
+
+
 def pattern_secrets(text: Column) -> Column:
     """The secrets that fixed patterns find, as an array of ``struct(start, kind, end, name, value)``.
 
@@ -49,7 +55,7 @@ def pattern_secrets(text: Column) -> Column:
     def spans(pattern: str, kind: int, name: str) -> Column:
         found = match_spans(text, pattern)
         if name == "assign":
-            found = F.filter(found, lambda x: F.length(F.regexp_replace(x["value"], ASSIGNMENT, "")) >= 12)
+            found = F.filter(found, lambda x: _assigned_length(x["value"]) >= 12)
         return F.transform(
             found, lambda x: F.struct(x["start"].alias("start"), F.lit(kind).alias("kind"), x["end"].alias("end"), F.lit(name).alias("name"), x["value"].alias("value"))
         )
@@ -120,12 +126,10 @@ def find_secrets(docs: DataFrame, ratios: list[float], text_col: str = "text", t
     Positions count characters from 0; a null or empty text has no secrets. A column of
     ``docs`` named ``secrets`` is replaced.
     """
-    tokens = F.filter(match_spans(F.col(text_col), TOKEN), lambda t: randomness(t["value"], ratios) >= threshold)
-    both = F.struct(pattern_secrets(F.col(text_col)).alias("base"), tokens.alias("tokens"))
-
-    def merged(x: Column) -> Column:
-        apart = F.filter(x["tokens"], lambda t: ~F.exists(x["base"], lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-        named = F.transform(apart, lambda t: F.struct(t["start"].alias("start"), F.lit(3).alias("kind"), t["end"].alias("end"), F.lit("random").alias("name"), t["value"].alias("value")))
-        return F.array_sort(F.concat(x["base"], named))
-
-    return docs.withColumn("secrets", F.transform(F.array(both), merged)[0])
+    # Key ids and hexadecimal digits lie within one token, assignments may span several: these are blanked first.
+    blanked = replace_matches(F.translate(text_col, "\0", " "), ASSIGNED, lambda m: F.when(_assigned_length(m) >= 12, F.repeat(F.lit("\0"), F.length(m))))
+    apart = F.filter(match_spans(blanked, TOKEN), lambda t: ~t["value"].rlike(f"{ACCESS}|{HEX}") & (randomness(t["value"], ratios) >= threshold))
+    named = F.transform(
+        apart, lambda t: F.struct(t["start"].alias("start"), F.lit(3).alias("kind"), t["end"].alias("end"), F.lit("random").alias("name"), t["value"].alias("value"))
+    )
+    return docs.withColumn("secrets", F.array_sort(F.concat(pattern_secrets(F.col(text_col)), named)))
