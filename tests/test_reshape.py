@@ -27,7 +27,7 @@ def plain_values(element, path=""):
 ELEMENTS = [
     '<row Id="1" Odd-Name="a &amp;&#10;&#13;&lt;b&gt; \'q\'" Empty=""/>', "<row/>", "<row>text<b c='1'>in<d/>ner</b> tail</row>",
     '<book id="x"><series name="n"><no>1</no><no at="2"> 2 </no></series><!-- note --><t><![CDATA[<&]]></t></book>', "<a>" * 3000 + "</a>" * 3000,
-]
+]
 
 
 @pytest.mark.parametrize("xml", ELEMENTS)

@@ -140,7 +140,7 @@ def test_schema_of_any_depth(spark):
     texts = [
         '<book id="1"><a><b><c at="x">1</c><c>2.5</c></b><b><d>2000-01-02</d></b></a><e/></book>',
         '<book><a lang="de"><b><d/></b></a><a><b/></a><f>7<g/></f></book>', "<book><broken></book>", "<book/>",
-    ]
+    ]
     found = schema_rows(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
     assert {r["name"]: r["type"] for r in found} == {
         "_id": "bigint", "a": "array<struct<_lang:string,b:array<struct<c:array<double>,d:date>>>>", "e": "string", "f": "struct<g:string>",
