@@ -17,7 +17,7 @@ TEXTS = [
     None, "", " ", "   ", "\n", "a", "the cat sat on the mat", "the cat  sat   on the mat", "Die Äpfel, naïve café — 你好 😀!", "x" * 5000,
     "tab\t and\n  \n breaks \n", "<|endoftext|> and <s> as text", "a b   c d", "▁ is a letter here", "\x00\x1c \x1f.", "don't WON'T 3.14159 1234567",
     "the cat sat on the mat", " leading and trailing  ", "ungewöhnlich " * 300, "﻿mark é",
-]
+]
 
 
 def plain(texts):

@@ -28,7 +28,7 @@ SECRETS = [
     f"é password = '{key('abcXYZ019+/', 14)}' and Api_Key:\"{key('0123456789abcdef', 32)}\"", f"secret=short token : {key('abc.=-', 12)}", "passwd=" * 5,
     f"AKIA{key('ABCDEF0123', 16)}{key('abcdef', 20)} AKIA{key('ABC', 13)}", f"{key('0123456789abcdef', 15)} {key('0123456789abcdef', 16)}g",
     f"deadbeefdeadbeefapi_key={key('abcdefg', 12)}", "my secret\nis token=\x00" + "a" * 20, "token= " + "x" * 50_000,
-]
+]
 PERSONAL = ["mail ann.b@mail.example.org, call +1 (217) 555-0143", "again ann.b@mail.example.org on 1999-12-31", "call +1 (217) 555-0143 or 10.1.2.3"]
 PASSAGES = [ITEMS[0][1], ITEMS[0][1].upper().replace(" ", "-"), "x " * 600 + ITEMS[1][1], " ".join(ITEMS[3][1].split()[5:18]), " ".join(ITEMS[3][1].split()[5:17]), f"{ITEMS[2][1]} {ITEMS[2][1]} é{ITEMS[2][1]}"]
 TEXTS = [None, "", " \n", "12 ?!", *SECRETS, *PERSONAL, *PASSAGES]
@@ -62,7 +62,7 @@ def test_document_secrets(spark, folder):
     kinds = {
         "assign": re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII),
         "access": re.compile("AKIA[A-Z0-9]+"), "hex": re.compile("[0-9a-f]+"),
-    }
+    }
     least = {"assign": 12, "access": 18, "hex": 16}
     found = {r["doc_id"]: r for r in queries.document_secrets(spark, folder).collect()}
     assert len(found) == len(DOCS)
@@ -128,7 +128,7 @@ def test_archived_pages(spark, folder):
     expected = {
         (k, len(p), base64.b32encode(hashlib.sha1(p).digest()).decode(), "response" if last[p] == k else "revisit", None if last[p] == k else last[p])
         for k, p in payloads.items()
-    }
+    }
     found = [tuple(r) for r in queries.archived_pages(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to").collect()]
     assert len(found) == len(PAGES) and set(found) == expected
 
