@@ -13,7 +13,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dumpworks.llm.common import scratch, stored
@@ -48,12 +48,6 @@ def representatives(codes: np.ndarray, length: int, gram: int) -> np.ndarray:
     return (np.minimum(back[:count], ahead[width - 1 : width - 1 + count]) & _POSITION).astype(np.int64)
 
 
-def _with_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    """Join ``docs`` with their ``spans`` (doc, spans), without moving the texts if the spans are few. ``spans`` is stored."""
-    total = spans.agg(F.sum(F.size("spans"))).first()[0] or 0
-    return docs.join(F.broadcast(spans) if total <= BROADCAST_SPANS else spans, "doc", how)
-
-
 def _blocks(length: int, gram: int):
     def run(batches):
         for batch in batches:
@@ -83,10 +77,9 @@ def _strings(length: int):
     return run
 
 
-def _later(rows: DataFrame, key: str, size: str) -> DataFrame:
-    """The occurrences of each key after its first one, as ``doc, first, last``."""
-    first = rows.groupBy(key).agg(F.min(F.struct("doc", "first")).alias("earliest"), F.count("*").alias("n")).where("n > 1")
-    return rows.join(first.select(key, "earliest"), key).where(F.struct("doc", "first") > F.col("earliest")).select("doc", "first", F.expr(size).alias("last"))
+def _nth(*keys: str) -> Column:
+    """Which occurrence of its key a row is, from 1."""
+    return F.row_number().over(Window.partitionBy(*keys).orderBy("doc", "first"))
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
@@ -99,12 +92,14 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
     kinds = blocks.groupBy("gram", "block").agg(F.min(F.struct("doc", "first", "last")).alias("low"), F.max(F.struct("doc", "first", "last")).alias("high"))
     mixed = kinds.groupBy("gram").agg(F.count("*").alias("kinds"), F.max(F.expr("low <> high")).alias("repeated"))
     mixed = mixed.where("kinds > 1 or repeated").select("gram", "kinds")
-    shared = stored(blocks.join(mixed, "gram"), "shared-blocks")
+    # Equal blocks have equal k-grams, so they already lie in one partition.
+    numbered = blocks.join(mixed, "gram").withColumn("nth", _nth("gram", "block")).where("nth > 1 or kinds > 1")
+    shared = stored(numbered.select("doc", "first", "last", F.expr("nth > 1").alias("later")), "shared-blocks")
 
-    first = shared.where("kinds > 1").groupBy("gram", "block").agg(F.min(F.struct("doc", "first", "last")).alias("at")).select("at.*")
-    spans = stored(first.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("spans")), "open-blocks")
-    strings = _with_spans(docs, spans, "inner").select("doc", "text", "spans").mapInArrow(_strings(length), "string long, doc long, first long")
-    return _later(shared, "block", "last").unionByName(_later(strings.repartition(parts, "string"), "string", "first + 1"))
+    spans = shared.where("not later").groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    strings = docs.join(spans, "doc").select("doc", "text", "spans").mapInArrow(_strings(length), "string long, doc long, first long")
+    later = strings.repartition(parts, "string").withColumn("nth", _nth("string")).where("nth > 1")
+    return shared.where("later").select("doc", "first", "last").unionByName(later.select("doc", "first", F.expr("first + 1").alias("last")))
 
 
 def _cut(length: int):
@@ -144,5 +139,6 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
         spans = repeated_spans(rows.select("doc", "text"), length).groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
         spans = stored(spans, "repeats", keep=True)
     kind = dict(rows.dtypes)["doc_id"]
-    marked = _with_spans(rows, spans, "left").select("doc_id", "text", "spans")
+    few = (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= BROADCAST_SPANS
+    marked = rows.join(F.broadcast(spans) if few else spans, "doc", "left").select("doc_id", "text", "spans")
     return marked.mapInArrow(_cut(length), f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
