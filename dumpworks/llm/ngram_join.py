@@ -35,6 +35,9 @@ CANDIDATE_COST = 8
 COMMON_SHINGLE = 0.02
 """Estimated chance that a shingle of a document is in an unrelated one."""
 
+BUCKET_SHINGLES = 1_000_000
+"""Shingles of the sets whose index entries are matched together in one bucket, about."""
+
 BLOCK_SHINGLES = 300_000
 """Shingles of the sets that are compared together as one block, about."""
 
@@ -126,15 +129,19 @@ def segment_keys(shingles: np.ndarray, band: Band) -> np.ndarray:
     return mix(np.concatenate(keys)).view(np.int64)
 
 
+SET_PART = (1 << 32) - 1
+"""The part of a set's fingerprint that index entries hold."""
+
+
 def set_id(shingles: np.ndarray) -> int:
     """A fingerprint of a set; equal sets have equal ones."""
     return int(mix(np.array([mix(shingles).sum(dtype=np.uint64)], np.uint64)).view(np.int64)[0])
 
 
-def _parts(batches):
+def _parts(batches, rows: int = 500):
     """The batches in parts of few rows, so that what is made of a part stays small."""
     for batch in batches:
-        yield from (batch.slice(k, 500) for k in range(0, batch.num_rows, 500))
+        yield from (batch.slice(k, rows) for k in range(0, batch.num_rows, rows))
 
 
 def _described(width: int):
@@ -147,24 +154,54 @@ def _described(width: int):
     return run
 
 
-def _indexed(width: int, bands: list[Band], similar: tuple[int, int]):
+def _indexed(width: int, bands: list[Band], similar: tuple[int, int], buckets: int):
+    """Index entries of the texts, gathered by bucket.
+
+    The upper half of a key chooses the bucket. An entry is the lower half and, below it, the
+    lower half of the set's fingerprint; what these halves confuse is only compared in vain.
+    """
     num, den = similar
     home = np.repeat(np.arange(len(bands)), [b.high - b.low + 1 for b in bands])
+    half = np.uint64(32)
 
     def run(batches):
-        for batch in _parts(batches):
-            keys, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for batch in _parts(batches, 2000):
+            places, entries, seen = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], set()
             for text in batch.column(0):
                 shingles = shingle_set(text.as_py(), width)
-                if n := len(shingles):
-                    own = [segment_keys(shingles, b) for b in bands[home[-(-num * n // den) - 1] : home[n - 1] + 1] if b.high * den // num > b.low]
-                    keys += own
-                    ids.append(np.full(sum(map(len, own)), set_id(shingles), np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(ids))], ["key", "set_id"])
+                if (n := len(shingles)) and (name := set_id(shingles) & SET_PART) not in seen:
+                    seen.add(name)
+                    for b in bands[home[-(-num * n // den) - 1] : home[n - 1] + 1]:
+                        if b.high * den // num > b.low:
+                            keys = segment_keys(shingles, b).view(np.uint64)
+                            places.append((keys >> half) * np.uint64(buckets) >> half)
+                            entries.append(keys << half | np.uint64(name))
+            place = np.concatenate(places).astype(np.int32)
+            order = np.argsort(place, kind="stable")
+            found, first = np.unique(place[order], return_index=True)
+            ends = pa.py_buffer((np.append(first, len(place)) * 8).astype(np.int32))
+            packed = pa.Array.from_buffers(pa.binary(), len(found), [None, ends, pa.py_buffer(np.concatenate(entries)[order])])
+            yield pa.RecordBatch.from_arrays([pa.array(found), packed], ["bucket", "entries"])
 
     return run
 
 
+def _matched(table: pa.Table) -> pa.Table:
+    """The sets of one bucket that share a key, once for each group of sets: the group, its first set and each set."""
+    entries = np.unique(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("entries")]))
+    keys, sets = entries >> np.uint64(32), entries & np.uint64(SET_PART)
+    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    sizes = np.diff(np.append(first, len(keys)))
+    groups = np.add.reduceat(mix(sets + np.uint64(1)), first)
+    kept = np.flatnonzero(sizes > 1)
+    kept = kept[np.unique(groups[kept], return_index=True)[1]]
+    which = np.isin(np.arange(len(first)), kept)
+    inside = np.repeat(which, sizes)
+    sizes = sizes[which]
+    columns = np.repeat(groups[which], sizes), np.repeat(sets[first[which]], sizes), sets[inside]
+    return pa.table([pa.array(c.view(np.int64)) for c in columns], ["key", "first", "part"])
+
+
 def _compared(width: int, similar: tuple[int, int]):
     """Compare every set of one block with every set of the other, or a block's sets with each other.
 
@@ -205,32 +242,46 @@ def _compared(width: int, similar: tuple[int, int]):
     return run
 
 
+def _visits(members: DataFrame, placed: DataFrame) -> DataFrame:
+    """Which sets go to which other block to be compared with its sets: set_id, block and part.
+
+    Of two blocks, the one whose visiting sets are smaller sends them. Parts keep the visitors of a block bounded.
+    """
+    keyed = members.join(placed.select("set_id", "n_shingles", F.col("block").alias("home")), "set_id")
+    hosts = keyed.select("key", F.col("home").alias("block")).distinct()
+    pair = F.least("home", "block").alias("low"), F.greatest("home", "block").alias("high")
+    visits = keyed.join(hosts, "key").where("home <> block").select("set_id", "n_shingles", "home", "block", *pair).distinct()
+    visits = stored(visits, "visits")
+    upward = F.col("home") < F.col("block")
+    ways = visits.groupBy("low", "high").agg((F.sum(F.when(upward, F.col("n_shingles")).otherwise(-F.col("n_shingles"))) <= 0).alias("upward"))
+    visits = visits.join(ways, ["low", "high"]).where(upward == F.col("upward"))
+    parts = visits.groupBy("block").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("parts"))
+    return stored(visits.join(parts, "block").select("set_id", "block", F.pmod("set_id", "parts").cast("int").alias("part")), "visitors")
+
+
 def _linked(members: DataFrame, sets: DataFrame, texts: DataFrame, width: int, similar: tuple[int, int]) -> DataFrame:
-    """Verify all sets that share a key; ``members`` holds key, set_id and the key's first set.
+    """Verify all sets that share a key; ``members`` holds key, set_id and what names the key's first set.
 
     Sets gather in blocks of bounded size around the set that most others share
-    a key with, and blocks that share a key are compared as a whole. A group of
-    ``n`` near copies thus costs ``n`` rows for each of its blocks, not ``n * n`` pairs.
+    a key with, and are compared as a whole. Of two blocks that share keys, only the sets of one that do so visit
+    the other. A group of ``n`` near copies thus costs ``n`` rows for each of its blocks, not ``n * n`` pairs.
     """
     stars = members.select(F.col("first").alias("hub"), "set_id").distinct()
     hubs = stars.join(stars.groupBy("hub").count(), "hub").groupBy("set_id").agg(F.max(F.struct("count", "hub")).getField("hub").alias("hub"))
     hubs = stored(hubs.join(sets, "set_id"), "hubs")
     parts = hubs.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("parts"))
     placed = hubs.join(parts, "hub").select(
-        "set_id", F.col("doc_id").alias("id"), F.col("text_id").alias("at"), "copies", F.xxhash64("hub", F.pmod("set_id", "parts")).alias("block")
+        "set_id", F.col("doc_id").alias("id"), F.col("text_id").alias("at"), "copies", "n_shingles", F.xxhash64("hub", F.pmod("set_id", "parts")).alias("block")
     )
     placed = stored(placed, "blocks")
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_id") == F.col("at"))
     own = texts.join(small(placed, BROADCAST_ROWS), same).select("block", "set_id", "copies", "text")
     own = stored(own.dropDuplicates(["set_id"]), "block-texts")
-    keyed = members.join(placed.select("set_id", "block"), "set_id").select("key", "block").distinct()
-    pairs = keyed.withColumnRenamed("block", "low").join(keyed.withColumnRenamed("block", "high"), "key").where("low <= high")
-    alone = placed.groupBy("block").count().where("count = 1")
-    pairs = pairs.select("low", "high").distinct()
-    pairs = stored(pairs.join(alone, (F.col("low") == F.col("block")) & (F.col("high") == F.col("block")), "left_anti"), "block-pairs")
-    first = pairs.join(own.withColumnRenamed("block", "low"), "low").withColumn("side", F.lit(0))
-    second = pairs.where("low < high").join(own.withColumnRenamed("block", "high"), "high").withColumn("side", F.lit(1))
-    compared = first.unionByName(second).groupBy("low", "high").applyInArrow(_compared(width, similar), "a long, b long, n_links long")
+    guests = _visits(members, placed)
+    several = placed.groupBy("block").count().where("count > 1").select("block", F.lit(-1).alias("part"))
+    first = guests.select("block", "part").distinct().unionByName(several).join(own, "block").withColumn("side", F.lit(0))
+    second = guests.join(own.drop("block"), "set_id").withColumn("side", F.lit(1))
+    compared = first.unionByName(second).groupBy("block", "part").applyInArrow(_compared(width, similar), "a long, b long, n_links long")
     return stored(compared.where("a <> b or n_links > 0"), "links")
 
 
@@ -258,9 +309,11 @@ def similar_documents(
         bands = size_bands(sets, similar)
 
         parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        index = docs.select("text").mapInArrow(_indexed(width, bands, similar), "key long, set_id long").repartition(parts, "key")
-        shared = index.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
-        members = stored(index.join(shared.select("key", "first"), "key").distinct(), "shared-keys")
+        buckets = max(4 * parts, (sets.agg(F.sum("n_shingles")).first()[0] or 0) // BUCKET_SHINGLES)
+        index = docs.select("text").mapInArrow(_indexed(width, bands, similar, buckets), "bucket int, entries binary")
+        shared = index.groupBy("bucket").applyInArrow(_matched, "key long, first long, part long").distinct()
+        named = sets.select("set_id", F.col("set_id").bitwiseAND(F.lit(SET_PART)).alias("part"))
+        members = stored(shared.join(named, "part").select("key", "first", "set_id"), "shared-keys")
 
         linked = _linked(members, sets, docs, width, similar)
         roots = connected_components(linked)
