@@ -1,6 +1,7 @@
 """Attributes become elements. Compared with Python's XML parser and with the parsed source."""
 
 import os
+import threading
 import xml.etree.ElementTree as ET
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dumpworks.operators.xml_trees import attributes_to_elements, element_values
 from dumpworks.plans import reshape_jobs
+from dumpworks.sinks import joined
 from dumpworks.sinks.csv import write_single_csv
 from dumpworks.sources import tables
 from dumpworks.sources.dumps import parse_dumps
@@ -86,3 +88,12 @@ def test_single_file_keeps_order_over_many_parts(spark, tmp_path):
     assert len(values) == 5000 and values == sorted(values)
     write_single_csv(rows.limit(0), str(tmp_path), "none.csv")
     assert (tmp_path / "none.csv").read_text() == '"x,y",t\n'
+
+
+def test_parts_of_several_files_are_joined_at_once(spark, tmp_path, monkeypatch):
+    together, join_parts = threading.Barrier(2, timeout=30), joined.join_parts
+    monkeypatch.setattr(joined, "join_parts", lambda *args: (together.wait(), join_parts(*args)))
+    lines = spark.createDataFrame([("a.xml", 2, "two"), ("b.xml", 1, "other"), ("a.xml", 1, "one")], "file string, position long, value string")
+    joined.write_files(lines, str(tmp_path / "files"), "head\n", "foot\n")
+    assert (tmp_path / "files/a.xml").read_text() == "head\none\ntwo\nfoot\n"
+    assert (tmp_path / "files/b.xml").read_text() == "head\nother\nfoot\n"
