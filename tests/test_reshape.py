@@ -97,3 +97,14 @@ def test_parts_of_several_files_are_joined_at_once(spark, tmp_path, monkeypatch)
     joined.write_files(lines, str(tmp_path / "files"), "head\n", "foot\n")
     assert (tmp_path / "files/a.xml").read_text() == "head\none\ntwo\nfoot\n"
     assert (tmp_path / "files/b.xml").read_text() == "head\nother\nfoot\n"
+
+
+def test_files_of_one_part_are_renamed_and_not_copied(spark, tmp_path, monkeypatch):
+    sources, replace_file = [], joined.replace_file
+    monkeypatch.setattr(joined, "replace_file", lambda *args: (sources.append(args[2].getName()), replace_file(*args)))
+    lines = spark.range(40).selectExpr("concat('folder/', id % 4, ' a.xml') file", "40 - id position", "string(id) value")
+    joined.write_files(lines.coalesce(1), str(tmp_path / "files"), "<a>\n<b>\n", "</b>\n")
+    for k in range(4):
+        assert (tmp_path / f"files/folder/{k} a.xml").read_text().split("\n") == ["<a>", "<b>", *(str(x) for x in range(36 + k, -1, -4)), "</b>", ""]
+    assert len(sources) == 4 and all(x.startswith("part-") for x in sources)
+    assert sorted(p.name for p in (tmp_path / "files").rglob("*") if p.is_file()) == [f"{k} a.xml" for k in range(4)]
