@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -16,8 +17,8 @@ END_ID = 1
 CACHED_WORDS = 200_000
 """Most words held in each of the cache's two generations."""
 
-_TEXTS = 1000
-"""Texts whose words are looked up together."""
+CHARACTERS = 1 << 20
+"""Most characters of texts whose words are looked up together; a longer text is looked up alone."""
 
 _ENDINGS = ".,;:!?)]}*#$%&\""
 
@@ -25,6 +26,20 @@ _JOINED = 500
 """Words encoded as one text."""
 
 
+def _groups(texts: list[str | None]) -> Iterator[list[str]]:
+    """The texts in order, in groups of at most ``CHARACTERS``, so that only so many words are held apart at a time."""
+    group, size = [], 0
+    for text in texts:
+        text = text or ""
+        if group and size + len(text) > CHARACTERS:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text)
+    if group:
+        yield group
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned ids of ``dtype`` (2 bytes if the vocabulary allows).
 
@@ -90,8 +105,8 @@ class Encoder:
         if not self._by_word:
             return [x + end for x in self._encoded([t or "" for t in texts])]
         out = []
-        for k in range(0, len(texts), _TEXTS):
-            words = [(text or "").replace("\n", " ").split(" ") for text in texts[k : k + _TEXTS]]
+        for group in _groups(texts):
+            words = [text.replace("\n", " ").split(" ") for text in group]
             self._look_up(set().union(*words))
             out += [b"".join(map(self._new.__getitem__, own)) + end for own in words]
         return out

@@ -68,3 +68,13 @@ def test_encoder_equals_plain_encoding_for_any_vocabulary(tmp_path):
         own, plain = tokens.Encoder(path), Tokenizer.from_file(path)
         expected = [np.array([*plain.encode(t, add_special_tokens=False).ids, tokens.END_ID], own.dtype).tobytes() for t in TEXTS]
         assert own.encode(TEXTS) == expected == own.encode(TEXTS), os.path.basename(path)
+
+
+def test_words_of_few_texts_are_held_at_once(monkeypatch):
+    texts = [prose(40) for _ in range(50)] + [None, "", prose(400), "end"]
+    expected, held = tokens.Encoder(tokenizer_file()).encode(texts), []
+    monkeypatch.setattr(tokens, "CHARACTERS", 1000)
+    look_up = tokens.Encoder._look_up
+    monkeypatch.setattr(tokens.Encoder, "_look_up", lambda self, words: (held.append(sum(map(len, words))), look_up(self, words)))
+    assert tokens.Encoder(tokenizer_file()).encode(texts) == expected
+    assert sorted(held)[-2] <= 1000 < max(held)  # only the long text is looked up beyond that, and alone
