@@ -70,6 +70,14 @@ def test_encoder_equals_plain_encoding_for_any_vocabulary(tmp_path):
         assert own.encode(TEXTS) == expected == own.encode(TEXTS), os.path.basename(path)
 
 
+def test_letters_that_become_a_letter_and_a_mark():
+    texts = ["DİYARBAKİ., x", "aİ! b", "\u0958. \u0958"]
+    plain = Tokenizer.from_file(tokenizer_file())
+    expected = [[*plain.encode(t, add_special_tokens=False).ids, tokens.END_ID] for t in texts]
+    own = tokens.Encoder(tokenizer_file())
+    assert [np.frombuffer(x, own.dtype).tolist() for x in own.encode(texts)] == expected
+
+
 def test_words_of_few_texts_are_held_at_once(monkeypatch):
     texts = [prose(40) for _ in range(50)] + [None, "", prose(400), "end"]
     expected, held = tokens.Encoder(tokenizer_file()).encode(texts), []
