@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dumpworks.llm.common import stored, tokenizer_file
-from dumpworks.llm.tokens import encoder, ids_crc32
+from dumpworks.llm.tokens import encoder, few_rows, ids_crc32
 
 SEQUENCE = 2048
 """Most tokens in a sequence."""
@@ -69,7 +69,7 @@ def _first_pass(path: str, length: int, limit: int):
             return pa.RecordBatch.from_arrays([pa.array(columns[0], kind), *map(pa.array, columns[1:], _FIELDS.values())], ["doc_id", *_FIELDS])
 
         kind = None
-        for batch in batches:
+        for batch in few_rows(batches):
             kind, out = batch.column(0).type, []
             for doc_id, ids in zip(batch.column(0).to_pylist(), tokens.encode(batch.column(1).to_pylist()), strict=True):
                 total = len(ids) // width

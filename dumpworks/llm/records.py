@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dumpworks.llm.common import tokenizer_file
-from dumpworks.llm.tokens import encoder, ids_crc32
+from dumpworks.llm.tokens import encoder, few_rows, ids_crc32
 
 MASK_DELTA = 0xA282EAD8
 
@@ -72,7 +72,7 @@ def write_token_records(
         store.create_dir(name, recursive=True)
         position = before = 0
         with store.open_output_stream(f"{name}/{file}") as out:
-            for batch in batches:
+            for batch in few_rows(batches):
                 rows = []
                 for ids in tokens.encode(batch.column(1).to_pylist()):
                     record = frame(bytes([tokens.dtype.itemsize]) + ids)

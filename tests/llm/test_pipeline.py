@@ -2,13 +2,15 @@
 
 import os
 import random
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 import corpus_pipeline
-from dumpworks.llm import tokens
+from dumpworks.llm import packing, tokens
 from dumpworks.llm.common import tokenizer_file
 
 random.seed(11)
@@ -86,3 +88,12 @@ def test_words_of_few_texts_are_held_at_once(monkeypatch):
     monkeypatch.setattr(tokens.Encoder, "_look_up", lambda self, words: (held.append(sum(map(len, words))), look_up(self, words)))
     assert tokens.Encoder(tokenizer_file()).encode(texts) == expected
     assert sorted(held)[-2] <= 1000 < max(held)  # only the long text is looked up beyond that, and alone
+
+
+def test_tasks_encode_few_rows_at_once(spark, monkeypatch):
+    sizes, encode = [], tokens.Encoder.encode
+    monkeypatch.setattr(tokens.Encoder, "encode", lambda self, texts: (sizes.append(len(texts)), encode(self, texts))[1])
+    monkeypatch.setattr(packing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2500)), pa.array(["some words"] * 2500)], ["doc_id", "text"])
+    pieces = list(packing._first_pass(tokenizer_file(), 2048, 64)([batch]))
+    assert sum(x.num_rows for x in pieces) == sum(sizes) == 2500 and max(sizes) <= 1000
