@@ -85,6 +85,8 @@ def _nth(*keys: str) -> Column:
 def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
     """Starts of all strings of ``length`` bytes that occurred before, as ranges ``doc, first, last`` (exclusive).
 
+    Neighbouring strings are one range, so a repeated passage is a single row.
+
     ``docs`` has ``doc`` (a distinct long, which gives the order) and ``text``.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -99,7 +101,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
     spans = shared.where("not later").groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     strings = docs.join(spans, "doc").select("doc", "text", "spans").mapInArrow(_strings(length), "string long, doc long, first long")
     later = strings.repartition(parts, "string").withColumn("nth", _nth("string")).where("nth > 1")
-    return shared.where("later").select("doc", "first", "last").unionByName(later.select("doc", "first", F.expr("first + 1").alias("last")))
+    ranges = shared.where("later").select("doc", "first", "last").unionByName(later.select("doc", "first", F.expr("first + 1").alias("last")))
+    # Ranges never overlap. Without a gap between them, the end less all lengths so far stays the same.
+    so_far = F.sum(F.col("last") - F.col("first")).over(Window.partitionBy("doc").orderBy("first"))
+    runs = ranges.withColumn("run", F.col("last") - so_far).groupBy("doc", "run")
+    return runs.agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
 
 
 def _cut(length: int):
