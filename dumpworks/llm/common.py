@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dumpworks.session import checkpoint_dir
 
+ROWS = 1000
+"""Most rows of a batch that a task holds as Python objects or sends back at once."""
+
 
 def shared_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the checkpoint folder, which every executor can reach."""
@@ -64,3 +68,11 @@ def small(df: DataFrame, max_rows: int) -> DataFrame:
 def tokenizer_file(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
     """The vocabulary file to encode with: ``path``, or the one called ``name`` in $TOKENIZER_DIR."""
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def few_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``ROWS``. At the end, memory that Arrow holds unused is given back, as a worker outlives its task."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            yield batch.slice(start, ROWS)
+    pa.default_memory_pool().release_unused()

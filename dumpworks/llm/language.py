@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dumpworks.llm.common import few_rows
+
 UNDETERMINED = "und"
 """Language of texts that are null or have no letter."""
 
@@ -101,7 +103,7 @@ def _pieces(texts: list[str]):
 
 def _counted(batches):
     counts = defaultdict(lambda: np.zeros(_GRAMS + _SCRIPTS, np.int64))
-    for batch in batches:
+    for batch in few_rows(batches):
         texts, langs = batch.column(0).to_pylist(), batch.column(1).to_pylist()
         for a, b in _pieces(texts):
             words = _words(texts[a:b])
@@ -211,7 +213,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     at = kept.columns.index(text_col)
 
     def run(batches):
-        for batch in batches:
+        for batch in few_rows(batches):
             found = _labelled([t or "" for t in batch.column(at).cast(pa.string()).to_pylist()], spread.value, penalty)
             if found:
                 columns = [pa.array(x, kind) for x, kind in zip(zip(*found, strict=True), _FOUND.values(), strict=True)]

@@ -15,8 +15,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dumpworks.llm.common import stored, tokenizer_file
-from dumpworks.llm.tokens import encoder, few_rows, ids_crc32
+from dumpworks.llm.common import few_rows, stored, tokenizer_file
+from dumpworks.llm.tokens import encoder, ids_crc32
 
 SEQUENCE = 2048
 """Most tokens in a sequence."""

@@ -19,8 +19,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dumpworks.llm.common import tokenizer_file
-from dumpworks.llm.tokens import encoder, few_rows, ids_crc32
+from dumpworks.llm.common import few_rows, tokenizer_file
+from dumpworks.llm.tokens import encoder, ids_crc32
 
 MASK_DELTA = 0xA282EAD8
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 from unicodedata import normalize
@@ -24,9 +24,6 @@ CACHED_WORDS = 400_000
 CHARACTERS = 1 << 22
 """Most characters of texts whose words are looked up together; a longer text is looked up alone."""
 
-ROWS = 1000
-"""Most rows of a batch whose texts and ids a task holds as Python objects."""
-
 _ENDINGS = ".,;:!?)]}*#$%&\""
 
 _MARKED = "[" + "".join(c for c in map(chr, range(1 << 16)) if c.isalpha() and not normalize("NFC", c.lower()).isalpha()) + "]"
@@ -36,14 +33,6 @@ _JOINED = 500
 """Words encoded as one text."""
 
 
-def few_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``ROWS``. At the end, memory that Arrow holds unused is given back, as a worker outlives its task."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, ROWS):
-            yield batch.slice(start, ROWS)
-    pa.default_memory_pool().release_unused()
-
-
 def _groups(texts: list[str | None]) -> Iterator[list[str]]:
     """The texts in order, in groups of at most ``CHARACTERS``, so that only so many words are held apart at a time."""
     group, size = [], 0
@@ -107,7 +96,9 @@ class Encoder:
     def _look_up(self, words: list[str]) -> None:
         """Put ``words``, which are distinct, at the head of the cache, before those of earlier texts."""
         given, held = pa.array(words, pa.string()), len(self._words)
-        at = pc.index_in(given, value_set=self._words).fill_null(-1).to_numpy().copy()
+        place = pc.index_in(self._words, value_set=given).fill_null(-1).to_numpy()  # this way round the hash table holds the fewer words
+        known, at = np.flatnonzero(place >= 0), np.full(len(given), -1)
+        at[place[known]] = known
         new = np.flatnonzero(at < 0)
         letters = [k for k in new.tolist() if words[k].isalpha()]
         others = [k for k in new.tolist() if not words[k].isalpha()]

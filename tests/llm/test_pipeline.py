@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 import corpus_pipeline
-from dumpworks.llm import packing, tokens
+from dumpworks.llm import language, packing, tokens
 from dumpworks.llm.common import tokenizer_file
 
 random.seed(11)
@@ -97,3 +97,17 @@ def test_tasks_encode_few_rows_at_once(spark, monkeypatch):
     batch = pa.RecordBatch.from_arrays([pa.array(range(2500)), pa.array(["some words"] * 2500)], ["doc_id", "text"])
     pieces = list(packing._first_pass(tokenizer_file(), 2048, 64)([batch]))
     assert sum(x.num_rows for x in pieces) == sum(sizes) == 2500 and max(sizes) <= 1000
+
+
+def test_tasks_label_and_return_few_rows_at_once(spark, monkeypatch):
+    docs, tasks, held = spark.createDataFrame([(1, "some words")], "doc_id long, text string"), [], []
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, task, schema: tasks.append(task))
+    language.identify_languages(docs, language.LanguageModel(["xx"], np.zeros((1 << 16, 1), np.float32), np.ones((len(language.SCRIPT_RANGES) + 1, 1), bool)))
+    pieces = language._pieces
+    monkeypatch.setattr(language, "_pieces", lambda texts: (held.append(len(texts)), pieces(texts))[1])
+    texts = pa.array(["some words"] * 2500)
+    returned = [x.num_rows for x in tasks[0]([pa.RecordBatch.from_arrays([pa.array(range(2500)), texts], ["doc_id", "text"])])]
+    assert sum(returned) == sum(held) == 2500 and max(returned + held) <= 1000
+    held.clear()
+    counted = list(language._counted([pa.RecordBatch.from_arrays([texts, pa.array(["xx"] * 2500)], ["text", "lang"])]))
+    assert counted and sum(held) == 2500 and max(held) <= 1000
